@@ -48,10 +48,11 @@ def current_location(spark: SparkSession, table: VersionedTable) -> str | None:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
         raise
+    # Each marker holds "<version>\t<location>"; versions sort by publication time.
     latest = markers.agg(F.max("value").alias("v")).first()
     if latest is None or latest["v"] is None:
         return None
-    return latest["v"]
+    return latest["v"].split("\t", 1)[1]
 
 
 def read_current(spark: SparkSession, table: VersionedTable, schema: StructType | None = None) -> DataFrame | None:
@@ -67,8 +68,12 @@ def read_current(spark: SparkSession, table: VersionedTable, schema: StructType
 
 def point_to(spark: SparkSession, table: VersionedTable, location: str) -> None:
     """Publish an existing data location (for example a seed table) as the current version."""
-    version = _new_version()
-    spark.createDataFrame([(location,)], "value string").coalesce(1).write.text(table.marker_path(version))
+    _mark_published(spark, table, _new_version(), location)
+
+
+def _mark_published(spark: SparkSession, table: VersionedTable, version: str, location: str) -> None:
+    marker = spark.createDataFrame([(f"{version}\t{location}",)], "value string")
+    marker.coalesce(1).write.text(table.marker_path(version))
     register_table(spark, table, location)
 
 
@@ -87,8 +92,7 @@ def publish(spark: SparkSession, rows: DataFrame, table: VersionedTable, allow_e
     writer.save(location)
     if not allow_empty and spark.read.format(table.fmt).load(location).isEmpty():
         return None
-    spark.createDataFrame([(location,)], "value string").coalesce(1).write.text(table.marker_path(version))
-    register_table(spark, table, location)
+    _mark_published(spark, table, version, location)
     return location
 
 

@@ -49,7 +49,7 @@ def _conform_raw(raw: DataFrame) -> DataFrame:
         if isinstance(field.dataType, T.TimestampType) and isinstance(source_type, T.StringType):
             col = parse_utc_instant(col)
         elif isinstance(field.dataType, T.BooleanType) and isinstance(source_type, T.StringType):
-            col = F.try_cast(F.lower(F.trim(col)), "boolean")
+            col = F.lower(F.trim(col)).try_cast("boolean")
         columns.append(col.cast(field.dataType).alias(field.name))
     return raw.select(*columns)
 
