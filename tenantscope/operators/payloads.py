@@ -29,9 +29,22 @@ REASON_INVALID_JSON = "invalid_json"
 REASON_NESTED_NON_OBJECT = "nested_non_object"
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster's cores when the input has fewer splits than cores.
+
+    Parsing is CPU-bound and a file table may hold few, large rows per split;
+    a hash shuffle on file_path then pays for itself. Inputs that already have
+    enough splits are left as they are, so no shuffle is added at scale.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_path")
+    return files
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
     """File columns plus ``doc``, the parsed body (NULL when the body is not valid JSON)."""
-    return files.select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
+    return spread_files(files).select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
                         F.col("body").rlike(r"^\s*\{").alias("_object_root"))
 
 
