@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from tenantscope import schemas
 from tenantscope.operators import extracts, flatten, merge, payloads, workspaces
+from tenantscope.operators.inventory_rows import DEFAULT_LANDING_FOLDER, embedded_workspaces, flatten_with_origin
 from tenantscope.session import new_run_dir
 from tenantscope.sinks.files import write_documents_by_key, write_single_csv
 from tenantscope.sinks.publish import VersionedTable, publish
 from tenantscope.sources import tables
 from tenantscope.sources.landed import select_landed_files
 
-# Landing folder convention for hand-copied scan exports, as paths appear in the file table.
-DEFAULT_LANDING_FOLDER = "Files/metadata_scans/landing/p000"
 
 
 
@@ -265,37 +264,28 @@ def scan_result_by_id(spark: SparkSession, source_dir: str, scan_id: str | None
 
 # ---------------------------------------------------------------- flattening
 
-def _embedded(accepted: DataFrame) -> DataFrame:
-    return payloads.with_embedded_sidecar(payloads.workspace_elements(accepted))
-
-
 def semantic_model_connections(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flatten.flatten_workspaces(_embedded(_accepted(spark, source_dir)), flatten.SEMANTIC_TYPES)
+    return flatten.flatten_workspaces(embedded_workspaces(_accepted(spark, source_dir)), flatten.SEMANTIC_TYPES)
 
 
 def dataflow_connections(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flatten.flatten_workspaces(_embedded(_accepted(spark, source_dir)), flatten.DATAFLOW_TYPES)
+    return flatten.flatten_workspaces(embedded_workspaces(_accepted(spark, source_dir)), flatten.DATAFLOW_TYPES)
 
 
 def activity_linked_connections(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flatten.flatten_workspaces(_embedded(_accepted(spark, source_dir)), flatten.PIPELINE_TYPES)
+    return flatten.flatten_workspaces(embedded_workspaces(_accepted(spark, source_dir)), flatten.PIPELINE_TYPES)
 
 
 def lakehouse_notebook_connections(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flatten.flatten_workspaces(_embedded(_accepted(spark, source_dir)), flatten.LAKEHOUSE_NOTEBOOK_TYPES)
+    return flatten.flatten_workspaces(embedded_workspaces(_accepted(spark, source_dir)), flatten.LAKEHOUSE_NOTEBOOK_TYPES)
 
 
 def placeholder_item_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flatten.placeholder_rows(_embedded(_accepted(spark, source_dir)))
+    return flatten.placeholder_rows(embedded_workspaces(_accepted(spark, source_dir)))
 
 
 def flatten_connections(spark: SparkSession, source_dir: str) -> DataFrame:
-    return flatten.flatten_workspaces(_embedded(_accepted(spark, source_dir)))
-
-
-def flatten_with_origin(accepted: DataFrame) -> DataFrame:
-    """Flattened rows plus landed_at, file_path and root_index, used to pick survivors."""
-    return flatten.flatten_workspaces(_embedded(accepted), extra_columns=["landed_at", "file_path", "root_index"])
+    return flatten.flatten_workspaces(embedded_workspaces(_accepted(spark, source_dir)))
 
 
 def dedupe_connections(spark: SparkSession, source_dir: str) -> DataFrame:

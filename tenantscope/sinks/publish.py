@@ -72,8 +72,8 @@ def point_to(spark: SparkSession, table: VersionedTable, location: str) -> None:
 
 
 def _mark_published(spark: SparkSession, table: VersionedTable, version: str, location: str) -> None:
-    marker = spark.createDataFrame([(f"{version}\t{location}",)], "value string")
-    marker.coalesce(1).write.text(table.marker_path(version))
+    marker = spark.range(1).select(F.lit(f"{version}\t{location}").alias("value"))
+    marker.write.text(table.marker_path(version))
     register_table(spark, table, location)
 
 
