@@ -17,8 +17,11 @@ def parse_json_text(col: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    """True when the variant holds a JSON object; false for NULL and other kinds."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+    """True when the variant holds a JSON object; false for NULL and other kinds.
+
+    Casting to an empty struct succeeds only for objects and copies nothing.
+    """
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def as_array(value: Column, path: str = "$") -> Column:

@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,11 +86,13 @@ def publish(spark: SparkSession, rows: DataFrame, table: VersionedTable, allow_e
     """
     version = _new_version()
     location = table.version_path(version)
-    writer = rows.write.mode("errorifexists").format(table.fmt)
+    # The row count is observed while writing, so no second job reads the version back.
+    observation = Observation(f"publish_{version.replace('-', '_')}")
+    writer = rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(table.fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(location)
-    if not allow_empty and spark.read.format(table.fmt).load(location).isEmpty():
+    if not allow_empty and observation.get["rows"] == 0:
         return None
     _mark_published(spark, table, version, location)
     return location
