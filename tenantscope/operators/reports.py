@@ -147,3 +147,23 @@ def relevant_tenant_settings(settings: DataFrame,
         F.when(enabled, F.lit("ENABLED")).otherwise(F.lit("DISABLED")).alias("status"),
         F.coalesce(F.size("s.enabled_security_groups"), F.lit(0)).cast("bigint").alias("group_count"),
     )
+
+
+def owner_external_exposure(events: DataFrame, inventory: DataFrame, **range_args) -> DataFrame:
+    """External-access events per person named in a workspace owner list.
+
+    Owner lists are split into people, so someone who owns several workspaces
+    is counted once across them. Events are reduced to (workspace, actor,
+    count) before the join, so a busy shared workspace costs one row per actor.
+    """
+    per_workspace_actor = (external_access_events(events, **range_args).where(F.col("WorkspaceId").isNotNull())
+                           .groupBy(F.col("WorkspaceId").alias("workspace_id"), F.col("Actor").alias("actor"))
+                           .agg(F.count(F.lit(1)).alias("n")))
+    owners = (inventory.where(F.col("workspace_users").isNotNull() & F.col("workspace_id").isNotNull())
+              .select("workspace_id", F.explode(F.split("workspace_users", ", ")).alias("owner"))
+              .where(F.col("owner") != F.lit("")).distinct())
+    pairs = per_workspace_actor.join(owners, "workspace_id")
+    return pairs.groupBy("owner").agg(
+        F.sum("n").cast("bigint").alias("event_count"),
+        F.count_distinct("actor").alias("distinct_actors"),
+        F.count_distinct("workspace_id").alias("workspace_count"))

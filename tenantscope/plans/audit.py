@@ -101,6 +101,18 @@ GROUP BY workspace_id, actor
 """
 
 
+OWNER_EXTERNAL_EXPOSURE_SQL = f"""
+WITH ev AS (SELECT workspace_id, actor FROM activity_log WHERE {_EXTERNAL_FILTER} AND workspace_id IS NOT NULL),
+     own AS (SELECT DISTINCT workspace_id, unnest(string_split(workspace_users, ', ')) AS owner
+             FROM connection_inventory WHERE workspace_users IS NOT NULL AND workspace_id IS NOT NULL),
+     people AS (SELECT DISTINCT workspace_id, owner FROM own WHERE owner <> '')
+SELECT people.owner, count(*) AS event_count, count(DISTINCT ev.actor) AS distinct_actors,
+       count(DISTINCT ev.workspace_id) AS workspace_count
+FROM ev JOIN people ON ev.workspace_id = people.workspace_id
+GROUP BY people.owner
+"""
+
+
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.as_report_events(tables.activity_log(spark, source_dir))
 
@@ -192,3 +204,8 @@ def external_access_by_owner(spark: SparkSession, source_dir: str) -> DataFrame:
 def external_access_personal_workspaces(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.external_access_personal_workspaces(
         _events(spark, source_dir), tables.workspace_listing(spark, source_dir))
+
+
+def owner_external_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """External-access events in the workspaces each listed owner owns."""
+    return reports.owner_external_exposure(_events(spark, source_dir), _inventory(spark, source_dir))

@@ -290,3 +290,8 @@ def flatten_connections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_connections(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.dedupe_connections(flatten_with_origin(_accepted(spark, source_dir)))
+
+
+def connection_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each connection first and last appeared in the landed scans."""
+    return extracts.connection_drift(flatten_with_origin(_accepted(spark, source_dir)))

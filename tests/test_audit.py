@@ -105,6 +105,7 @@ ORACLE_CHECKED = [
     (audit_plans.external_access_by_connector, audit_plans.EXTERNAL_ACCESS_BY_CONNECTOR_SQL),
     (audit_plans.external_access_by_owner, audit_plans.EXTERNAL_ACCESS_BY_OWNER_SQL),
     (audit_plans.external_access_personal_workspaces, audit_plans.EXTERNAL_ACCESS_PERSONAL_WORKSPACES_SQL),
+    (audit_plans.owner_external_exposure, audit_plans.OWNER_EXTERNAL_EXPOSURE_SQL),
     (stream_plans.external_access_stream, stream_plans.EXTERNAL_ACCESS_STREAM_SQL),
     (stream_plans.daily_external_access_stream, stream_plans.DAILY_EXTERNAL_ACCESS_STREAM_SQL),
     (report_plans.workspace_listing_load, report_plans.WORKSPACE_LISTING_LOAD_SQL),

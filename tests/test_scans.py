@@ -215,3 +215,21 @@ def test_payload_archive_replays_the_payloads(spark):
     got = Counter((r.mode, r.scan_id, r.file_path, r.root_index, json.dumps(json.loads(r.document), sort_keys=True))
                   for r in scans.payload_archive(spark, data_dir("sf0.01")).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_connection_drift_matches_model(spark, scale):
+    seen = {}
+    key_index = [0, 4, 10, 12, 13, 14]
+    for f, root_index, p in model.accepted_payloads(landed(scale)):
+        for ws in model.arr(model.get(p, "workspaces")) or []:
+            name, kind, users, _ = model.embedded_fields(p, ws)
+            for item in model.arr(model.get(ws, "items")) or []:
+                for row in model.inventory_rows(model.text(model.get(ws, "id")), name, kind, users, item):
+                    entry = seen.setdefault(tuple(row[i] for i in key_index), [set(), set()])
+                    entry[0].add(f["landed_at"].replace(tzinfo=None))
+                    entry[1].add((f["file_path"], root_index))
+    expected = {k: (min(v[0]), max(v[0]), len(v[1])) for k, v in seen.items()}
+    got = {tuple(r[:6]): (r.first_seen, r.last_seen, r.payload_count)
+           for r in scans.connection_drift(spark, data_dir(scale)).collect()}
+    assert got == expected
