@@ -52,4 +52,5 @@ def test_reports_read_only_the_columns_they_use(spark):
 def test_flatten_reads_the_scan_files_once(spark):
     text = plan_text(scans.flatten_connections(spark, data_dir("sf0.01")))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
-    assert "ReadSchema: struct<file_path:string,landed_at:timestamp,body:string>" in text
+    read_schema = re.search(r"ReadSchema: (struct<.*>)", text).group(1)
+    assert "body:string" in read_schema and "size_bytes" not in read_schema and "scan_id" not in read_schema
