@@ -3,13 +3,13 @@
 from tenantscope.functions.text import (
     build_target, capitalize_first, contains_any, first_nonempty, is_nonempty, lower_or,
 )
-from tenantscope.functions.time import lookback_cutoff, utc_date, utc_instant
+from tenantscope.functions.time import cutoff_text, lookback_cutoff, utc_date, utc_instant
 from tenantscope.functions.variant import (
     as_array, as_text, is_falsy, is_object, parse_json_text, vtext,
 )
 
 __all__ = [
-    "as_array", "as_text", "build_target", "capitalize_first", "contains_any",
+    "as_array", "as_text", "build_target", "capitalize_first", "contains_any", "cutoff_text",
     "first_nonempty", "is_falsy", "is_nonempty", "is_object", "lookback_cutoff",
     "lower_or", "parse_json_text", "utc_date", "utc_instant", "vtext",
 ]

@@ -42,6 +42,11 @@ def lookback_cutoff(now: datetime, hours: float | None = None, days: float | Non
     return datetime.fromtimestamp(seconds, tz=timezone.utc)
 
 
+def cutoff_text(cutoff: datetime) -> str:
+    """An instant as UTC ISO-8601 text ending in ``Z``, as modified-since filters take it."""
+    return cutoff.astimezone(timezone.utc).replace(microsecond=0).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def _to_micros(value: datetime) -> int:
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
     delta = value.astimezone(timezone.utc) - epoch

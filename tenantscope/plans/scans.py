@@ -164,12 +164,14 @@ def archive_payloads(files: DataFrame, folder: str) -> None:
     """Archive each payload of files with a scan id and mode, under ``mode=``/``scan_id=`` folders.
 
     Each archived line holds the payload's origin and its JSON document,
-    sidecar included.
+    sidecar included. Rows are spread by file as well as by scan, so a scan
+    fetched many times does not land in one task; a scan's folder may then
+    hold several files, which replay reads together.
     """
     docs = (payloads.all_payloads(files.where(F.col("scan_id").isNotNull() & F.col("mode").isNotNull()))
             .select("mode", "scan_id", "file_path", F.col("root_index").cast("int"),
                     F.to_json(F.col("payload")).alias("document")))
-    docs.repartition("mode", "scan_id").write.mode("errorifexists").partitionBy("mode", "scan_id").json(folder)
+    docs.repartition("mode", "scan_id", "file_path").write.mode("errorifexists").partitionBy("mode", "scan_id").json(folder)
 
 
 ARCHIVE_SCHEMA = "file_path string, root_index int, document string, mode string, scan_id string"

@@ -23,9 +23,10 @@ def read_activity_log(spark: SparkSession, source: str, fmt: str = "parquet") ->
     """Read the raw log under the declared schema.
 
     ``fmt`` is ``table`` (``source`` is a catalog name), ``parquet``, ``csv``
-    (with a header row) or ``json`` (JSON lines). Text formats read every column
-    as text first, so a malformed time becomes NULL instead of failing the read
-    or dropping the row.
+    (with a header row) or ``json`` (JSON lines); any other name (``delta``,
+    ``orc``...) is read with that data source and conformed. Text formats read
+    every column as text first, so a malformed time becomes NULL instead of
+    failing the read or dropping the row.
     """
     if fmt == "table":
         return _conform_raw(spark.table(source))
@@ -37,7 +38,7 @@ def read_activity_log(spark: SparkSession, source: str, fmt: str = "parquet") ->
     elif fmt == "json":
         raw = spark.read.schema(text_schema).option("mode", "PERMISSIVE").json(source)
     else:
-        raise ValueError(f"unsupported activity log format: {fmt}")
+        return _conform_raw(spark.read.format(fmt).load(source))
     return _conform_raw(raw)
 
 
