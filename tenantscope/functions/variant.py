@@ -29,6 +29,11 @@ def as_array(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
+def count_elements(array: Column) -> Column:
+    """Number of elements, 0 for NULL (independent of the session's size-of-NULL setting)."""
+    return F.when(array.isNotNull(), F.size(array)).otherwise(F.lit(0))
+
+
 def vtext(value: Column, path: str) -> Column:
     """The value at ``path`` as text (numbers become their digits); NULL when missing."""
     return F.try_variant_get(value, path, "string")

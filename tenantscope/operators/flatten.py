@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tenantscope import schemas
 from tenantscope.functions import (
-    as_array, build_target, capitalize_first, first_nonempty, is_falsy, is_nonempty, lower_or, vtext,
+    as_array, build_target, capitalize_first, count_elements, first_nonempty, is_falsy, is_nonempty, lower_or,
+    vtext,
 )
 from tenantscope.operators.payloads import item_elements, item_fields
 
@@ -72,7 +73,7 @@ def _generation(item: Column) -> Column:
 
 def _dataflow(item: Column) -> Column:
     sources = as_array(item, "$.sources")
-    chosen = F.when(F.coalesce(F.size(sources), F.lit(0)) > 0, sources).otherwise(as_array(item, "$.entities"))
+    chosen = F.when(count_elements(sources) > 0, sources).otherwise(as_array(item, "$.entities"))
     generation = _generation(item)
 
     def one(src: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope import schemas
-from tenantscope.functions import contains_any
+from tenantscope.functions import contains_any, count_elements
 from tenantscope.operators.audit import external_access_events
 
 
@@ -145,7 +145,7 @@ def relevant_tenant_settings(settings: DataFrame,
         enabled.alias("enabled"),
         F.coalesce(F.col("s.can_specify_security_groups"), F.lit(False)).alias("can_specify_security_groups"),
         F.when(enabled, F.lit("ENABLED")).otherwise(F.lit("DISABLED")).alias("status"),
-        F.coalesce(F.size("s.enabled_security_groups"), F.lit(0)).cast("bigint").alias("group_count"),
+        count_elements(F.col("s.enabled_security_groups")).cast("bigint").alias("group_count"),
     )
 
 

@@ -36,3 +36,18 @@ def test_string_rules_match_python_truthiness(spark, rows):
     got = [tuple(r) for r in df.select(first_nonempty(F.col("a"), F.col("b")),
                                        build_target(F.col("a"), F.col("b"), F.col("c"))).collect()]
     assert got == [(model.either(a, b), model.target(a, b, c)) for a, b, c in rows]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    from tenantscope.plans import reports, scans
+    source = data_dir("odd")
+    queries = (scans.payload_counts, scans.flatten_connections, scans.items_per_workspace,
+               reports.relevant_tenant_settings)
+    expected = [sorted(map(repr, q(spark, source).collect())) for q in queries]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.legacy.sizeOfNull", "true")
+    try:
+        assert [sorted(map(repr, q(spark, source).collect())) for q in queries] == expected
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        spark.conf.set("spark.sql.legacy.sizeOfNull", "false")
