@@ -51,3 +51,30 @@ def test_results_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
         spark.conf.set("spark.sql.legacy.sizeOfNull", "false")
+
+
+def test_archive_then_replay_equals_the_direct_result(spark, scratch_dir):
+    from tenantscope.operators.inventory_rows import flatten_with_origin
+    from tenantscope.plans.scans import archive_as_files, archive_payloads, read_archive
+    files = tables.scan_files(spark, data_dir("odd")).where(F.col("scan_id").isNotNull() & F.col("mode").isNotNull())
+    archive_payloads(files, f"{scratch_dir}/archive")
+    replayed = flatten_with_origin(payloads.accepted_payloads(archive_as_files(read_archive(spark, f"{scratch_dir}/archive"))))
+    direct = flatten_with_origin(payloads.accepted_payloads(files))
+    columns = [c for c in direct.columns if c != "landed_at"]
+    assert Counter(map(tuple, replayed.select(*columns).collect())) == Counter(map(tuple, direct.select(*columns).collect()))
+
+
+def test_refresh_composes_modes(spark, scratch_dir):
+    from tenantscope.operators.inventory_rows import full_scan_rows
+    from tenantscope.plans.inventory import run_refresh_inventory
+    from tenantscope.sinks.inventory_store import open_store
+    source = data_dir("sf0.01")
+    files, listing = tables.scan_files(spark, source), tables.workspace_listing(spark, source)
+    store = open_store(spark, scratch_dir, tables.connection_inventory_path(source), fresh=True)
+    before = sorted(map(tuple, store.current(spark).collect()), key=str)
+    assert sorted(map(tuple, run_refresh_inventory(spark, files, listing, store).collect()), key=str) == before
+    after_full = run_refresh_inventory(spark, files, listing, store, full=True)
+    expected = merge.dedupe_connections(full_scan_rows(files, listing))
+    key = ["workspace_id", "item_id", "connector", "server", "database", "endpoint"]
+    assert sorted(map(tuple, after_full.select(*key).collect()), key=str) == \
+        sorted(map(tuple, expected.select(*key).collect()), key=str)

@@ -67,3 +67,30 @@ def test_activity_log_reads_json_lines(spark, scratch_dir):
 def test_cutoff_text_is_utc_seconds_with_z():
     now = datetime(2025, 1, 2, 12, 0, 0, 900000, tzinfo=timezone.utc)
     assert cutoff_text(lookback_cutoff(now, days=1.5)) == "2025-01-01T00:00:00Z"
+
+
+def test_activity_log_reads_a_catalog_table(spark):
+    # Made-up log rows for the test.
+    rows = [("e1", datetime(2025, 11, 2, 10, tzinfo=timezone.utc), "a", "AddExternalResource", "w", "i", "n", True,
+             datetime(2025, 11, 2, 11, tzinfo=timezone.utc))]
+    spark.createDataFrame(rows, "event_id string, event_time timestamp, actor string, operation string, "
+                                "workspace_id string, item_id string, item_name string, is_success boolean, "
+                                "ingested_at timestamp").createOrReplaceTempView("probe_activity_log")
+    got = load_activity_log(spark, "probe_activity_log", "table").collect()
+    assert [tuple(r)[1:] for r in got] == [("a", "AddExternalResource", "w", "i")]
+
+
+def test_datasource_export_writes_one_quoted_csv(spark, scratch_dir):
+    from tenantscope.plans.scans import run_tenant_datasource_export
+    from tenantscope.sources import tables
+    from tests.conftest import data_dir
+    rows = run_tenant_datasource_export(spark, tables.scan_files(spark, data_dir("sf0.01")), scratch_dir)
+    folder = os.path.join(scratch_dir, "datasource_instances_csv")
+    parts = [name for name in os.listdir(folder) if name.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(folder, parts[0]), encoding="utf-8") as handle:
+        lines = handle.read().splitlines()
+    assert lines[0] == '"DatasourceType","DatasourceId","GatewayId","ConnectionDetails","Server","Database","Url","Account"'
+    assert len(lines) == rows.count() + 1
+    assert all(line.startswith('"') and line.endswith('"') for line in lines)
+    assert any(',"",' in line for line in lines[1:])
