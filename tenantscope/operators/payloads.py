@@ -36,8 +36,13 @@ def spread_files(files: DataFrame) -> DataFrame:
     a hash shuffle on file_path then pays for itself. Inputs that already have
     enough splits are left as they are, so no shuffle is added at scale.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:
+        # Without a local SparkContext (Spark Connect) the split count is unknown; keep the input as it is.
+        return files
+    if splits < cores:
         return files.repartition(cores, "file_path")
     return files
 

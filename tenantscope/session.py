@@ -36,7 +36,11 @@ def state_root(spark: SparkSession) -> str:
     The cluster names it in ``spark.checkpoint.dir``; when that is unset the
     catalog's warehouse folder is used, which is shared storage as well.
     """
-    checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only expose the configuration.
+        checkpoint_dir = None
     if checkpoint_dir:
         return checkpoint_dir.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
