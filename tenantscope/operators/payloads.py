@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def spread_files(files: DataFrame) -> DataFrame:
     try:
         cores = files.sparkSession.sparkContext.defaultParallelism
         splits = files.rdd.getNumPartitions()
-    except Exception:
+    except PySparkNotImplementedError:
         # Without a local SparkContext (Spark Connect) the split count is unknown; keep the input as it is.
         return files
     if splits < cores:

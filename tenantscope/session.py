@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: UTC rendering, adaptive execution (runtime
@@ -38,7 +39,7 @@ def state_root(spark: SparkSession) -> str:
     """
     try:
         checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    except Exception:
+    except PySparkNotImplementedError:
         # Sessions without a local SparkContext (Spark Connect) only expose the configuration.
         checkpoint_dir = None
     if checkpoint_dir:
