@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope import schemas
+from tenantscope.functions import is_nonempty, lower_or, vtext
 from tenantscope.operators import flatten, payloads, workspaces
 from tenantscope.sources.landed import select_landed_files
 
@@ -63,22 +64,21 @@ def replay_rows(files: DataFrame, folder: str | None = DEFAULT_LANDING_FOLDER, p
 
 
 def scan_rows_with_derived_sidecar(files: DataFrame, scan_id: str) -> DataFrame:
-    """Rows of one scan, with workspace fields from the sidecar derived from the same payload."""
+    """Rows of one scan, with workspace fields from the sidecar derived from the same payload.
+
+    An element whose id is NULL or ``""`` has no derived entry and falls back to
+    the payload's own fields; every other element uses the fields of the last
+    element with its id.
+    """
     accepted = payloads.accepted_payloads(files.where(F.col("scan_id") == F.lit(scan_id)))
-    elements = payloads.workspace_elements(accepted)
-    side = payloads.sidecar_from_payload(elements).select(
-        "file_path", F.coalesce("root_index", F.lit(-1)).alias("_root"), "workspace_id",
-        F.col("name").alias("s_name"), F.col("kind").alias("s_kind"), F.col("users").alias("s_users"),
-        F.lit(True).alias("s_found"))
-    joined = elements.withColumn("_root", F.coalesce("root_index", F.lit(-1))).join(
-        side, ["file_path", "_root", "workspace_id"], "left")
-    found = F.coalesce(F.col("s_found"), F.lit(False))
+    elements = payloads.workspace_elements(accepted, derive_sidecar=True)
+    has_entry = is_nonempty(F.col("workspace_id"))
     ws = F.col("ws")
-    named = joined.select(
+    named = elements.select(
         *payloads.FILE_COLUMNS, "root_index", "ws_index", "ws", "workspace_id",
-        F.when(found, F.col("s_name")).otherwise(F.coalesce(F.try_variant_get(ws, "$.name", "string"), F.lit(""))).alias("workspace_name"),
-        F.when(found, F.col("s_kind")).otherwise(F.coalesce(F.lower(F.try_variant_get(ws, "$.type", "string")), F.lit("unknown"))).alias("workspace_kind"),
-        F.when(found, F.col("s_users")).alias("workspace_users"))
+        F.when(has_entry, F.col("derived_name")).otherwise(F.coalesce(vtext(ws, "$.name"), F.lit(""))).alias("workspace_name"),
+        F.when(has_entry, F.col("derived_kind")).otherwise(lower_or(vtext(ws, "$.type"))).alias("workspace_kind"),
+        F.when(has_entry, F.col("derived_users")).alias("workspace_users"))
     return flatten.flatten_workspaces(named, extra_columns=ORIGIN_COLUMNS)
 
 

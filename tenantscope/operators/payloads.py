@@ -107,25 +107,44 @@ def _sidecar_entry_fields(entry: Column) -> list[Column]:
     ]
 
 
-def workspace_elements(payloads: DataFrame, objects_only: bool = True) -> DataFrame:
+def workspace_elements(payloads: DataFrame, objects_only: bool = True, derive_sidecar: bool = False) -> DataFrame:
     """One row per workspace element: payload coordinates, ``ws_index`` and ``ws``.
 
     Also looks each id up in the payload's own ``workspace_sidecar`` once, giving
-    ``matched`` and the entry's name, kind and users.
+    ``matched`` and the entry's name, kind and users. With ``derive_sidecar``,
+    each element also gets ``last_index`` and the ``derived_*`` fields: the
+    position and the name, kind and group-right owners of the last element of
+    the same payload with the same id, which is what a sidecar derived from the
+    payload holds. All of it is per-payload work with no shuffle.
     """
+    workspaces = as_array(F.col("payload"), "$.workspaces")
     sidecar = F.try_variant_get(F.col("payload"), "$.workspace_sidecar", "map<string,variant>")
-    elements = F.transform(
-        as_array(F.col("payload"), "$.workspaces"),
-        lambda ws, index: F.struct(
+
+    def element(ws: Column, index: Column) -> Column:
+        ws_id = vtext(ws, "$.id")
+        fields = [
             index.cast("int").alias("ws_index"),
             ws.alias("ws"),
-            F.when(vtext(ws, "$.id").isNotNull(), F.try_element_at(sidecar, vtext(ws, "$.id"))).alias("entry"),
-        ))
-    rows = payloads.select(*FILE_COLUMNS, "root_index", F.inline(elements))
+            F.when(ws_id.isNotNull(), F.try_element_at(sidecar, ws_id)).alias("entry"),
+        ]
+        if derive_sidecar:
+            ids = F.transform(workspaces, lambda other: vtext(other, "$.id"))
+            last_position = (F.size(ids) - F.array_position(F.reverse(ids), ws_id) + F.lit(1)).cast("int")
+            last = F.try_element_at(workspaces, last_position)
+            fields += [
+                F.when(ws_id.isNotNull(), last_position - F.lit(1)).alias("last_index"),
+                F.coalesce(vtext(last, "$.name"), F.lit("")).alias("derived_name"),
+                F.coalesce(F.nullif(F.lower(vtext(last, "$.type")), F.lit("")), F.lit("unknown")).alias("derived_kind"),
+                owner_names(last, "groupUserAccessRight").alias("derived_users"),
+            ]
+        return F.struct(*fields)
+
+    rows = payloads.select(*FILE_COLUMNS, "root_index", F.inline(F.transform(workspaces, element)))
     if objects_only:
         rows = rows.where(is_object(F.col("ws")))
+    derived = ["last_index", "derived_name", "derived_kind", "derived_users"] if derive_sidecar else []
     return rows.select(
-        *FILE_COLUMNS, "root_index", "ws_index", "ws",
+        *FILE_COLUMNS, "root_index", "ws_index", "ws", *derived,
         vtext(F.col("ws"), "$.id").alias("workspace_id"),
         F.col("entry").isNotNull().alias("matched"),
         *_sidecar_entry_fields(F.col("entry")),
@@ -189,19 +208,13 @@ def with_owners(workspaces: DataFrame, right_field: Column | str | None = None)
 def sidecar_from_payload(workspaces: DataFrame) -> DataFrame:
     """The sidecar a payload implies: per non-empty id, name, kind and group-right owners.
 
-    When an id repeats within a payload, the last element wins.
+    ``workspaces`` comes from :func:`workspace_elements` with ``derive_sidecar``.
+    When an id repeats within a payload, the last element wins, so only that
+    element is kept; no aggregation or shuffle is needed.
     """
-    ws = F.col("ws")
-    entries = workspaces.where(is_nonempty(F.col("workspace_id"))).select(
-        *PAYLOAD_KEY, "workspace_id", "ws_index",
-        F.struct(
-            F.coalesce(vtext(ws, "$.name"), F.lit("")).alias("name"),
-            F.coalesce(F.nullif(F.lower(vtext(ws, "$.type")), F.lit("")), F.lit("unknown")).alias("kind"),
-            owner_names(ws, "groupUserAccessRight").alias("users"),
-        ).alias("entry"))
-    return (entries.groupBy(*PAYLOAD_KEY, "workspace_id")
-            .agg(F.max_by("entry", "ws_index").alias("entry"))
-            .select(*PAYLOAD_KEY, "workspace_id", "entry.name", "entry.kind", "entry.users"))
+    last = workspaces.where(is_nonempty(F.col("workspace_id")) & (F.col("ws_index") == F.col("last_index")))
+    return last.select(*PAYLOAD_KEY, "workspace_id", F.col("derived_name").alias("name"),
+                       F.col("derived_kind").alias("kind"), F.col("derived_users").alias("users"))
 
 
 # ---------------------------------------------------------------- items

@@ -214,7 +214,7 @@ def enrich_workspaces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sidecar_from_payload(spark: SparkSession, source_dir: str) -> DataFrame:
-    entries = payloads.sidecar_from_payload(payloads.workspace_elements(_accepted(spark, source_dir)))
+    entries = payloads.sidecar_from_payload(payloads.workspace_elements(_accepted(spark, source_dir), derive_sidecar=True))
     return entries.select("file_path", F.col("root_index").cast("int"), "workspace_id", "name", "kind", "users")
 
 
