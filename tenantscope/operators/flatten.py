@@ -47,6 +47,7 @@ def _connection(label: Column, connector: Column, server: Column, database: Colu
         endpoint.alias("endpoint"),
         F.coalesce(on_prem, F.lit(False)).alias("on_prem"),
         generation.alias("generation"),
+        F.lit(False).alias("is_marker"),
     )
 
 
@@ -154,23 +155,45 @@ def connection_columns(cloud_connectors: Iterable[str] = schemas.CLOUD_CONNECTOR
 
 def flatten_workspaces(workspaces: DataFrame, item_types: Iterable[str] | None = None,
                        placeholders: bool = True, extra_columns: Iterable[str] = (),
-                       cloud_connectors: Iterable[str] = schemas.CLOUD_CONNECTORS) -> DataFrame:
+                       cloud_connectors: Iterable[str] = schemas.CLOUD_CONNECTORS,
+                       workspace_markers: bool = False) -> DataFrame:
     """Connection rows for workspace elements that already carry workspace_name/kind/users.
 
     ``item_types`` keeps only items of those lower-cased types; ``placeholders``
     false drops items without a connection branch. ``extra_columns`` are carried
-    through (for example payload coordinates used to choose survivors).
+    through (for example payload coordinates used to choose survivors). With
+    ``workspace_markers`` every workspace element also yields one row with
+    ``is_marker`` true and NULL item and connection columns, so a job that needs
+    both the scanned workspaces and their connections reads the payloads once.
     """
     extra = list(extra_columns)
-    items = item_elements(workspaces).select(
+    elements = workspaces
+    if workspace_markers:
+        no_items = F.array().cast("array<variant>")
+        items = F.concat(F.coalesce(as_array(F.col("ws"), "$.items"), no_items),
+                         F.array(F.lit(None).cast("variant")))
+        exploded_items = elements.select("*", F.posexplode(items).alias("item_index", "item"))
+    else:
+        exploded_items = item_elements(elements)
+    items = exploded_items.select(
         "workspace_id", "workspace_name", "workspace_kind", "workspace_users", "item", *extra,
         *item_fields(F.col("item")))
     if item_types is not None:
-        items = items.where(F.col("item_type").isin(list(item_types)))
+        items = items.where(F.col("item_type").isin(list(item_types)) | F.col("item").isNull())
     if not placeholders:
-        items = items.where(F.col("item_type").isin(*BRANCH_TYPES))
-    exploded = items.select("*", F.explode(item_connections(F.col("item"), F.col("item_type"))).alias("c"))
-    return exploded.select(*connection_columns(cloud_connectors), *extra)
+        items = items.where(F.col("item_type").isin(*BRANCH_TYPES) | F.col("item").isNull())
+    connections = F.when(F.col("item").isNull(), F.array(_marker())).otherwise(
+        item_connections(F.col("item"), F.col("item_type")))
+    exploded = items.select("*", F.explode(connections).alias("c"))
+    marker = [F.coalesce(F.col("c.is_marker"), F.lit(False)).alias("is_marker")] if workspace_markers else []
+    return exploded.select(*connection_columns(cloud_connectors), *extra, *marker)
+
+
+def _marker() -> Column:
+    return F.struct(
+        _null_text().alias("item_type"), _null_text().alias("connector"), _null_text().alias("server"),
+        _null_text().alias("database"), _null_text().alias("endpoint"), F.lit(False).alias("on_prem"),
+        _null_text().alias("generation"), F.lit(True).alias("is_marker"))
 
 
 def placeholder_rows(workspaces: DataFrame) -> DataFrame:

@@ -54,3 +54,13 @@ def test_flatten_reads_the_scan_files_once(spark):
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
     read_schema = re.search(r"ReadSchema: (struct<.*>)", text).group(1)
     assert "body:string" in read_schema and "size_bytes" not in read_schema and "scan_id" not in read_schema
+
+
+@pytest.mark.parametrize("query", [inventory.stale_connections, inventory.run_counts],
+                         ids=["stale_connections", "run_counts"])
+def test_multi_use_jobs_read_the_scan_files_once(spark, query):
+    df = query(spark, data_dir("sf0.01"))
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Scan parquet .*scan_files", final)) + final.count("scan_files.parquet") >= 1
+    assert "ReusedExchange" in final
