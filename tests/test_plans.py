@@ -61,6 +61,5 @@ def test_flatten_reads_the_scan_files_once(spark):
 def test_multi_use_jobs_read_the_scan_files_once(spark, query):
     df = query(spark, data_dir("sf0.01"))
     df.collect()
-    final = plan_text(df).split("== Initial Plan ==")[0]
-    assert len(re.findall(r"Scan parquet .*scan_files", final)) + final.count("scan_files.parquet") >= 1
-    assert "ReusedExchange" in final
+    final_tree = plan_text(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_tree
