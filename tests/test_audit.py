@@ -17,6 +17,7 @@ def ts(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+# Made-up audit events for the test: bounds, wrong case, NULL actor and time.
 EVENTS = [
     (ts("2025-11-01T00:00:00"), "a", "AddExternalResource", "w", "i"),
     (ts("2025-11-15T12:00:00"), "a", "AcceptExternalDataShare", "w", "i"),

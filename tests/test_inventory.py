@@ -184,6 +184,7 @@ def test_absent_inventory_reads_as_empty_and_other_errors_propagate(spark, scrat
 
 
 def test_older_inventory_without_columns_merges_with_nulls(spark):
+    # A made-up older inventory row for the test, lacking several columns.
     old = spark.createDataFrame([("w", "i", "c", None, None, "e", "n")],
                                 "workspace_id string, item_id string, connector string, server string, "
                                 "database string, endpoint string, item_name string")

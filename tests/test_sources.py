@@ -10,6 +10,7 @@ from tenantscope.sources.activity import load_activity_log
 from tenantscope.sources.landed import read_landed_file, read_landed_folder, union_files
 from tenantscope.sources.listing import read_listing_json
 
+# A made-up scan payload for the test.
 PAYLOAD = {"workspaces": [{"id": "w1", "name": "A", "type": "Workspace", "items": [{"id": "i1", "type": "Report"}]}]}
 
 
