@@ -50,17 +50,16 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """File columns plus ``doc``, the parsed body (NULL when the body is not valid JSON)."""
-    return spread_files(files).select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
-                        F.col("body").rlike(r"^\s*\{").alias("_object_root"))
+    return spread_files(files).select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"))
 
 
-def _payload_structs(doc: Column, object_root: Column) -> Column:
+def _payload_structs(doc: Column) -> Column:
     roots = as_array(doc)
     from_array = F.filter(
         F.transform(roots, lambda value, index: F.struct(index.cast("int").alias("root_index"), value.alias("payload"))),
         lambda entry: is_object(entry["payload"]))
     from_object = F.array(F.struct(F.lit(None).cast("int").alias("root_index"), doc.alias("payload")))
-    return F.when(roots.isNotNull(), from_array).when(doc.isNotNull() & object_root, from_object)
+    return F.when(roots.isNotNull(), from_array).when(is_object(doc), from_object)
 
 
 def nested_objects_ok(payload: Column) -> Column:
@@ -74,7 +73,7 @@ def nested_objects_ok(payload: Column) -> Column:
 def all_payloads(files: DataFrame) -> DataFrame:
     """Every payload of every valid body, with ``accepted`` telling rejected ones apart."""
     docs = parse_documents(files)
-    return (docs.select(*FILE_COLUMNS, F.inline(_payload_structs(F.col("doc"), F.col("_object_root"))))
+    return (docs.select(*FILE_COLUMNS, F.inline(_payload_structs(F.col("doc"))))
             .withColumn("accepted", nested_objects_ok(F.col("payload"))))
 
 
@@ -91,7 +90,7 @@ def quarantine(files: DataFrame) -> DataFrame:
     docs = parse_documents(files)
     invalid = docs.where(F.col("doc").isNull()).select(
         "file_path", F.lit(None).cast("int").alias("root_index"), F.lit(REASON_INVALID_JSON).alias("reason"))
-    nested = (docs.select("file_path", F.inline(_payload_structs(F.col("doc"), F.col("_object_root"))))
+    nested = (docs.select("file_path", F.inline(_payload_structs(F.col("doc"))))
               .where(~nested_objects_ok(F.col("payload")))
               .select("file_path", "root_index", F.lit(REASON_NESTED_NON_OBJECT).alias("reason")))
     return invalid.unionByName(nested)
