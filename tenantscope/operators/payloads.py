@@ -116,8 +116,13 @@ def workspace_elements(payloads: DataFrame, objects_only: bool = True, derive_si
     the same payload with the same id, which is what a sidecar derived from the
     payload holds. All of it is per-payload work with no shuffle.
     """
-    workspaces = as_array(F.col("payload"), "$.workspaces")
-    sidecar = F.try_variant_get(F.col("payload"), "$.workspace_sidecar", "map<string,variant>")
+    # Computed once per payload, below the generator, so each element's lookup reuses them.
+    prepared = payloads.select(
+        *FILE_COLUMNS, "root_index",
+        as_array(F.col("payload"), "$.workspaces").alias("_workspaces"),
+        F.try_variant_get(F.col("payload"), "$.workspace_sidecar", "map<string,variant>").alias("_sidecar"))
+    workspaces = F.col("_workspaces")
+    sidecar = F.col("_sidecar")
 
     def element(ws: Column, index: Column) -> Column:
         ws_id = vtext(ws, "$.id")
@@ -138,7 +143,7 @@ def workspace_elements(payloads: DataFrame, objects_only: bool = True, derive_si
             ]
         return F.struct(*fields)
 
-    rows = payloads.select(*FILE_COLUMNS, "root_index", F.inline(F.transform(workspaces, element)))
+    rows = prepared.select(*FILE_COLUMNS, "root_index", F.inline(F.transform(workspaces, element)))
     if objects_only:
         rows = rows.where(is_object(F.col("ws")))
     derived = ["last_index", "derived_name", "derived_kind", "derived_users"] if derive_sidecar else []
@@ -150,14 +155,6 @@ def workspace_elements(payloads: DataFrame, objects_only: bool = True, derive_si
     )
 
 
-def payload_workspace_fields(ws: Column) -> list[Column]:
-    """Name and kind from the payload alone: name or ``""``; type lower-cased or ``unknown``."""
-    return [
-        F.coalesce(vtext(ws, "$.name"), F.lit("")).alias("payload_name"),
-        lower_or(vtext(ws, "$.type")).alias("payload_kind"),
-    ]
-
-
 def with_embedded_sidecar(workspaces: DataFrame) -> DataFrame:
     """workspace_name/kind/users from the payload's sidecar entry as a whole, else from the payload.
 
