@@ -78,3 +78,36 @@ def test_refresh_composes_modes(spark, scratch_dir):
     key = ["workspace_id", "item_id", "connector", "server", "database", "endpoint"]
     assert sorted(map(tuple, after_full.select(*key).collect()), key=str) == \
         sorted(map(tuple, expected.select(*key).collect()), key=str)
+
+
+key_values = st.sampled_from([None, "", "a", "b"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(key_values, key_values, key_values, st.sampled_from(["x", "y"])), max_size=6),
+       st.lists(st.tuples(key_values, key_values, key_values, st.sampled_from(["p", "q"])), max_size=6))
+def test_merge_keeps_every_key_once_and_new_values_win(spark, old, new):
+    from tenantscope import schemas
+
+    def frame(rows, landed):
+        full = [{"workspace_id": w, "item_id": i, "connector": "c", "server": srv, "database": None,
+                 "endpoint": None, "item_name": name, "cloud": True} for w, i, srv, name in rows]
+        df = spark.createDataFrame(full, "workspace_id string, item_id string, connector string, server string, "
+                                         "database string, endpoint string, item_name string, cloud boolean")
+        return df.withColumn("landed_at", F.lit(landed).cast("timestamp")) if landed else df
+
+    merged = merge.merge_connections(frame(old, None), frame(new, "2025-01-01 00:00:00")).collect()
+    keys = [(r.workspace_id, r.item_id, r.server) for r in merged]
+    assert len(keys) == len(set(keys))
+    new_names = {}
+    for w, i, srv, name in new:
+        new_names.setdefault((w, i, srv), set()).add(name)
+    old_names = {}
+    for w, i, srv, name in old:
+        old_names.setdefault((w, i, srv), set()).add(name)
+    assert set(keys) == set(new_names) | set(old_names)
+    for r in merged:
+        key = (r.workspace_id, r.item_id, r.server)
+        assert r.item_name in (new_names.get(key) or old_names[key])
+    if merged:
+        assert list(merged[0].asDict()) == list(schemas.INVENTORY_COLUMNS)
