@@ -102,15 +102,20 @@ def register_table(spark: SparkSession, table: VersionedTable, location: str) ->
     """Point the catalog name, if any, at ``location`` (create it or move it).
 
     Only external tables are moved; a managed table of the same name is an error,
-    since repointing it would orphan its data.
+    since repointing it would orphan its data. If another job creates the name
+    first, the table is moved instead.
     """
     if not table.name:
         return
     name = table.name
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table; choose another name")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING {table.fmt} LOCATION '{location}'")
+    if not spark.catalog.tableExists(name):
+        try:
+            spark.sql(f"CREATE TABLE {name} USING {table.fmt} LOCATION '{location}'")
+            return
+        except AnalysisException as error:
+            if "TABLE_OR_VIEW_ALREADY_EXISTS" not in str(error):
+                raise
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {name}")
