@@ -28,6 +28,10 @@ PAYLOAD_KEY = ["file_path", "root_index"]
 
 REASON_INVALID_JSON = "invalid_json"
 REASON_NESTED_NON_OBJECT = "nested_non_object"
+REASON_TOO_LARGE = "too_large"
+
+# Largest document one VARIANT value holds (128 MiB); a larger body cannot be parsed whole.
+VARIANT_SIZE_LIMIT = 128 * 1024 * 1024
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -50,7 +54,8 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """File columns plus ``doc``, the parsed body (NULL when the body is not valid JSON)."""
-    return spread_files(files).select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"))
+    return spread_files(files).select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
+                                      F.octet_length("body").alias("body_bytes"))
 
 
 def _payload_structs(doc: Column) -> Column:
@@ -85,11 +90,15 @@ def accepted_payloads(files: DataFrame) -> DataFrame:
 def quarantine(files: DataFrame) -> DataFrame:
     """Rejects with a reason: ``invalid_json`` per file, ``nested_non_object`` per payload.
 
+    A body too large for one VARIANT value is rejected as ``too_large``.
+
     Scalar roots and non-object root elements are skipped silently.
     """
     docs = parse_documents(files)
+    reason = F.when(F.col("body_bytes") > F.lit(VARIANT_SIZE_LIMIT), F.lit(REASON_TOO_LARGE)) \
+        .otherwise(F.lit(REASON_INVALID_JSON))
     invalid = docs.where(F.col("doc").isNull()).select(
-        "file_path", F.lit(None).cast("int").alias("root_index"), F.lit(REASON_INVALID_JSON).alias("reason"))
+        "file_path", F.lit(None).cast("int").alias("root_index"), reason.alias("reason"))
     nested = (docs.select("file_path", F.inline(_payload_structs(F.col("doc"))))
               .where(~nested_objects_ok(F.col("payload")))
               .select("file_path", "root_index", F.lit(REASON_NESTED_NON_OBJECT).alias("reason")))

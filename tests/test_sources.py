@@ -95,3 +95,13 @@ def test_datasource_export_writes_one_quoted_csv(spark, scratch_dir):
     assert len(lines) == rows.count() + 1
     assert all(line.startswith('"') and line.endswith('"') for line in lines)
     assert any(',"",' in line for line in lines[1:])
+
+
+def test_body_beyond_the_variant_limit_is_quarantined_as_too_large(spark):
+    from pyspark.sql import functions as F
+    # A made-up landed file for the test: valid JSON, larger than one VARIANT value can hold.
+    body = F.concat(F.lit('{"workspaces": [{"id": "'), F.expr("repeat('x', 140000000)"), F.lit('"}]}'))
+    files = spark.range(1).select(F.lit("landing/huge.json").alias("file_path"), F.lit(None).cast("string").alias("scan_id"),
+                                  F.lit(None).cast("string").alias("mode"), F.current_timestamp().alias("landed_at"),
+                                  F.lit(140000020).cast("bigint").alias("size_bytes"), body.alias("body"))
+    assert [tuple(r) for r in payloads.quarantine(files).collect()] == [("landing/huge.json", None, "too_large")]
