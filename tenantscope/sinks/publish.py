@@ -77,23 +77,33 @@ def _mark_published(spark: SparkSession, table: VersionedTable, version: str, lo
     register_table(spark, table, location)
 
 
+def counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, Observation]:
+    """``rows`` with a row count observed by whatever action later runs over them."""
+    observation = Observation(f"{label}_{uuid.uuid4().hex}")
+    return rows.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
 def publish(spark: SparkSession, rows: DataFrame, table: VersionedTable, allow_empty: bool = False,
-            options: dict[str, str] | None = None) -> str | None:
+            options: dict[str, str] | None = None, required: Observation | None = None) -> str | None:
     """Write ``rows`` as a new version and switch readers to it.
 
-    Returns the new data location, or None when ``rows`` was empty and
-    ``allow_empty`` is false; the table then keeps its previous rows exactly.
+    Returns the new data location, or None when the table keeps its previous
+    rows exactly: when ``rows`` was empty and ``allow_empty`` is false, or when
+    ``required`` (a count observed on some input of ``rows``, see
+    :func:`counted`) saw no rows. Counts are observed during the write, so no
+    second job reads anything back.
     """
     version = _new_version()
     location = table.version_path(version)
-    # The row count is observed while writing, so no second job reads the version back.
-    observation = Observation(f"publish_{version.replace('-', '_')}")
-    writer = rows.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(table.fmt)
+    observed, observation = counted(rows, "publish")
+    writer = observed.write.mode("errorifexists").format(table.fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(location)
     if not allow_empty and observation.get["rows"] == 0:
         return None
+    if required is not None and required.get["rows"] == 0:
+        return None
     _mark_published(spark, table, version, location)
     return location
 
