@@ -19,6 +19,47 @@ from tenantscope.sources.landed import select_landed_files
 
 
 
+# Payloads of every valid body: an object root, or each object element of an array root.
+_PAYLOADS_SQL = """
+docs AS (SELECT file_path, CAST(body AS JSON) AS j FROM selected WHERE json_valid(body)),
+payloads AS (
+  SELECT file_path, CAST(NULL AS INTEGER) AS root_index, j AS p FROM docs WHERE json_type(j) = 'OBJECT'
+  UNION ALL
+  SELECT d.file_path, CAST(e.key AS INTEGER) AS root_index, e.value AS p
+  FROM docs d, json_each(d.j) e
+  WHERE json_type(d.j) = 'ARRAY' AND json_type(e.value) = 'OBJECT'
+)"""
+
+
+def _array_size_sql(path: str, default: str = "0") -> str:
+    return (f"CAST(CASE WHEN json_type(p, '{path}') = 'ARRAY' THEN json_array_length(p, '{path}') "
+            f"ELSE {default} END AS BIGINT)")
+
+
+PAYLOAD_COUNTS_SQL = f"""
+WITH selected AS (SELECT file_path, body FROM scan_files), {_PAYLOADS_SQL}
+SELECT file_path, root_index,
+       {_array_size_sql('$.workspaces')} AS workspace_count,
+       {_array_size_sql('$.datasourceInstances', 'NULL')} AS instance_count,
+       {_array_size_sql('$.dataflows')} AS dataflow_count,
+       {_array_size_sql('$.datasets')} AS dataset_count,
+       coalesce(json_type(p, '$.datasourceInstances') <> 'NULL', false) AS has_instances
+FROM payloads
+"""
+
+# Files directly in the landing folder, named *.json, within the 2 GiB limit.
+SCAN_FILE_INTAKE_SQL = f"""
+WITH selected AS (
+  SELECT file_path, body FROM scan_files
+  WHERE starts_with(file_path, '{DEFAULT_LANDING_FOLDER}/')
+    AND strpos(substr(file_path, {len(DEFAULT_LANDING_FOLDER) + 2}), '/') = 0
+    AND ends_with(file_path, '.json') AND size_bytes <= 2147483648
+), {_PAYLOADS_SQL}
+SELECT file_path, root_index, {_array_size_sql('$.workspaces')} AS workspace_count
+FROM payloads
+"""
+
+
 def _files(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.scan_files(spark, source_dir)
 

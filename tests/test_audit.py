@@ -9,6 +9,7 @@ import pytest
 from tenantscope.operators import audit
 from tenantscope.plans import audit as audit_plans
 from tenantscope.plans import reports as report_plans
+from tenantscope.plans import scans as scan_plans
 from tenantscope.plans import streams as stream_plans
 from tests.conftest import data_dir
 
@@ -123,6 +124,8 @@ ORACLE_CHECKED = [
     (report_plans.workspace_connection_rollup, report_plans.WORKSPACE_CONNECTION_ROLLUP_SQL),
     (report_plans.connection_scope_by_item_type, report_plans.CONNECTION_SCOPE_BY_ITEM_TYPE_SQL),
     (report_plans.connector_target_spread, report_plans.CONNECTOR_TARGET_SPREAD_SQL),
+    (scan_plans.payload_counts, scan_plans.PAYLOAD_COUNTS_SQL),
+    (scan_plans.scan_file_intake, scan_plans.SCAN_FILE_INTAKE_SQL),
 ]
 
 
