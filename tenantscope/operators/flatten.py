@@ -72,10 +72,10 @@ def _generation(item: Column) -> Column:
     return F.when(F.coalesce(~is_falsy(own), F.lit(False)), F.try_variant_get(own, "$", "string")).otherwise(fallback)
 
 
-def _dataflow(item: Column) -> Column:
+def _dataflow(item: Column, generation: Column | None = None) -> Column:
     sources = as_array(item, "$.sources")
     chosen = F.when(count_elements(sources) > 0, sources).otherwise(as_array(item, "$.entities"))
-    generation = _generation(item)
+    generation = _generation(item) if generation is None else generation
 
     def one(src: Column) -> Column:
         return _connection(
@@ -127,10 +127,14 @@ def _placeholder(item_type: Column) -> Column:
                                _null_text(), F.lit(False), _null_text()))
 
 
-def item_connections(item: Column, item_type: Column) -> Column:
-    """The connection structs of one item, chosen by its lower-cased type."""
+def item_connections(item: Column, item_type: Column, generation: Column | None = None) -> Column:
+    """The connection structs of one item, chosen by its lower-cased type.
+
+    ``generation`` may carry a dataflow's generation already computed per item,
+    so it is not recomputed for every source.
+    """
     return (F.when(item_type.isin(*SEMANTIC_TYPES), _semantic_model(item))
-            .when(item_type.isin(*DATAFLOW_TYPES), _dataflow(item))
+            .when(item_type.isin(*DATAFLOW_TYPES), _dataflow(item, generation))
             .when(item_type.isin(*PIPELINE_TYPES), _pipeline(item))
             .when(item_type.isin(*LAKEHOUSE_NOTEBOOK_TYPES), _lakehouse_notebook(item, item_type))
             .otherwise(_placeholder(item_type)))
@@ -178,12 +182,14 @@ def flatten_workspaces(workspaces: DataFrame, item_types: Iterable[str] | None =
     items = exploded_items.select(
         "workspace_id", "workspace_name", "workspace_kind", "workspace_users", "item", *extra,
         *item_fields(F.col("item")))
+    # Computed here, once per item, below the generator that expands its sources.
+    items = items.withColumn("_generation", F.when(F.col("item_type").isin(*DATAFLOW_TYPES), _generation(F.col("item"))))
     if item_types is not None:
         items = items.where(F.col("item_type").isin(list(item_types)) | F.col("item").isNull())
     if not placeholders:
         items = items.where(F.col("item_type").isin(*BRANCH_TYPES) | F.col("item").isNull())
     connections = F.when(F.col("item").isNull(), F.array(_marker())).otherwise(
-        item_connections(F.col("item"), F.col("item_type")))
+        item_connections(F.col("item"), F.col("item_type"), F.col("_generation")))
     exploded = items.select("*", F.explode(connections).alias("c"))
     marker = [F.coalesce(F.col("c.is_marker"), F.lit(False)).alias("is_marker")] if workspace_markers else []
     return exploded.select(*connection_columns(cloud_connectors), *extra, *marker)
