@@ -14,7 +14,8 @@ between white space). Every pair that reaches the threshold is found:
 4. The texts of the other keys are compared in tiles of bounded size, ordered by
    set size. Bitmap signatures of the sets bound the overlap from above: each bit
    set in one signature alone is an element the other set lacks. Pairs that could
-   still reach the threshold are decided by intersecting their sorted sets.
+   still reach the threshold are bounded once more by bitmaps that grow with the
+   sets, and the rest are decided by intersecting their sorted sets.
 
 Texts without words, and nulls, have an empty set and link with nothing. Texts of
 fewer than five words have one shingle, the whole text. Repeated rows of a text are
@@ -38,7 +39,7 @@ from tenantscope.sources.tables import read_parquet_table
 SHINGLE = 5
 SIGNATURE_BITS = 512
 TILE_ROWS = 1024
-MAX_COMMON = 200_000  # shingles whose place in the order is broadcast
+MAX_COMMON = 500_000  # shingles whose place in the order is broadcast
 _HASH_BITS = np.uint64(48)
 _ROW_BITS = np.uint64(50)
 _HASH = np.uint64((1 << 48) - 1)
@@ -62,13 +63,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that at least eight texts of a batch hold, with the number of texts."""
+    """Shingles that several texts of a batch hold, with the number of texts."""
     for batch in batches:
         found = [shingle_sets(data, offsets)[1] for _, data, offsets in text_arrays.chunks(batch.column("text"))]
         values = np.sort(np.concatenate([np.zeros(0, np.uint64), *found]))
         first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else values
         counts = np.diff(np.append(first, len(values)).astype(np.int64))
-        often = counts >= 8
+        often = counts > 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(values[first.astype(np.int64)[often]].astype(np.int64)), pa.array(counts[often])],
             names=["shingle", "n"])
@@ -99,7 +100,17 @@ def _in_order(rows: np.ndarray, values: np.ndarray, common: np.ndarray, ranks: n
     return places
 
 
-_SKETCH = "id long, digest long, n_shingles long, keys array<int>, signature binary"
+_SKETCH = "id long, digest long, n_shingles long, keys array<int>, signature binary, outline binary"
+
+
+def _outlines(rows: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A bitmap for each text that grows with its set: the power of two from 1.5 bits an element on."""
+    sizes = np.maximum(SIGNATURE_BITS, 1 << np.ceil(np.log2(np.maximum(1.5 * counts, 1))).astype(np.int64))
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    bits = np.zeros(ends[-1], bool)
+    bits[ends[rows] + (values & (sizes[rows] - 1).astype(np.uint64)).astype(np.int64)] = True
+    return pa.Array.from_buffers(pa.binary(), len(counts), [
+        None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(np.packbits(bits))])
 
 
 def sketches(spark: SparkSession, texts: DataFrame, common: np.ndarray) -> DataFrame:
@@ -131,11 +142,29 @@ def sketches(spark: SparkSession, texts: DataFrame, common: np.ndarray) -> DataF
                     pa.Array.from_buffers(pa.binary(), size, [
                         None, pa.py_buffer((np.arange(size + 1) * width).astype(np.int32)),
                         pa.py_buffer(np.packbits(bits, axis=1))]),
-                ], names=["id", "digest", "n_shingles", "keys", "signature"])
+                    _outlines(rows, values, counts),
+                ], names=["id", "digest", "n_shingles", "keys", "signature", "outline"])
 
     return texts.mapInArrow(sketch, _SKETCH)
 
 
+def _reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose outlines leave room for a link.
+
+    The longer outline is folded to the length of the other.
+    """
+    for batch in batches:
+        kept = []
+        for size_a, size_b, a, b in zip(*(batch.column(name).to_pylist() for name in ("size_a", "size_b", "a_bits", "b_bits"))):
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            width = min(len(a), len(b))
+            a, b = (np.bitwise_or.reduce(x.reshape(-1, width)) for x in (a, b))
+            most = min(size_a - int(np.bitwise_count(a & ~b).sum()), size_b - int(np.bitwise_count(b & ~a).sum()))
+            kept.append(7 * most >= 3 * (size_a + size_b))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(name).filter(pa.array(kept, pa.bool_())) for name in ("a", "b")], names=["a", "b"])
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs (a, b, text_a, text_b) whose sets reach the threshold."""
     for whole in batches:
@@ -155,8 +184,12 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column(name).filter(pa.array(linked)) for name in ("a", "b")], names=["a", "b"])
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are links, decided on the texts (id, text) themselves."""
+def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are links: bounded by their outlines first, then decided on the texts (id, text)."""
+    outline = lambda side: classes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                          F.col("outline").alias(f"{side}_bits"))
+    near = F.col("size_a").between(0.75 * F.col("size_b"), F.col("size_b") / 0.75)
+    pairs = pairs.join(outline("a"), "a").join(outline("b"), "b").where(near).mapInArrow(_reachable, "a long, b long")
     a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long")
@@ -203,8 +236,9 @@ def _tile_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
         most = np.minimum(size[a] - alone_a, size[b] - alone_b)
         could = 7 * most >= 3 * (size[a] + size[b])
         found.append((ids[a[could]], ids[b[could]]))
-    pairs = [np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*found)] or [np.zeros(0, np.int64)] * 2
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(*pairs)), pa.array(np.maximum(*pairs))], names=["a", "b"])
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(pair) for pair in found)])
+    pairs = np.unique(np.sort(pairs, axis=1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
 
 
 def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_id",
@@ -215,7 +249,8 @@ def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_
     sets = stages.keep("sets", sketches(spark, texts, common_shingles(texts.select("text"))))
 
     classes = stages.keep("classes", sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
-        F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("signature").alias("signature")))
+        F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("signature").alias("signature"),
+        F.first("outline").alias("outline")))
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(4 / 3))).cast("int")
     of_key = Window.partitionBy("key").orderBy("band", "id")
     entries = classes.select("id", "n_shingles", band.alias("band"), F.explode("keys").alias("key"))
@@ -228,7 +263,7 @@ def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_
     # One comparison for each text: with the anchor that it shares the most keys with.
     anchors = shared.where("anchor <> id").groupBy("id", "anchor").count().groupBy("id").agg(
         F.max(F.struct("count", "anchor")).alias("best"))
-    links = verified(anchors.select(F.col("id").alias("a"), F.col("best.anchor").alias("b")), sharing)
+    links = verified(anchors.select(F.col("id").alias("a"), F.col("best.anchor").alias("b")), classes, sharing)
     near = connected_components(links, stages, "near")
 
     labelled = shared.join(near.select(F.col("node").alias("id"), "label"), "id", "left").select(
@@ -246,7 +281,7 @@ def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_
              "id", "label", "n_shingles", "signature")
     pairs = tiles.repartition("key", "low", "high").sortWithinPartitions(
         "key", "low", "high", "n_shingles", "id").mapInArrow(_compare_tiles, "a long, b long").distinct()
-    more = verified(stages.keep("pairs", pairs), sharing)
+    more = verified(stages.keep("pairs", pairs), classes, sharing)
 
     label_of = lambda side: near.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
     between = more.join(label_of("a"), "a", "left").join(label_of("b"), "b", "left").select(

@@ -70,9 +70,9 @@ def test_tiles_alone_find_links_without_anchors(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "TILE_ROWS", 3)
     real, calls = similarity_join.verified, []
 
-    def first_finds_nothing(pairs, table):
+    def first_finds_nothing(*tables):
         calls.append(1)
-        return real(pairs, table).where("false") if len(calls) == 1 else real(pairs, table)
+        return real(*tables).where("false") if len(calls) == 1 else real(*tables)
 
     monkeypatch.setattr(similarity_join, "verified", first_finds_nothing)
     docs = texts(3)
