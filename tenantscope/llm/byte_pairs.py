@@ -163,13 +163,14 @@ class BytePairs:
 
 
 @lru_cache(maxsize=2)
-def _loaded(definition: str) -> tuple[BytePairs, PieceCache]:
+def loaded_vocabulary(definition: str) -> tuple[BytePairs, PieceCache]:
     """One vocabulary for all tasks of a Python worker."""
     pairs = BytePairs(definition)
     return pairs, PieceCache(pairs.encode_pieces, pairs.special)
 
 
-def _shared_definition(spark: SparkSession, path: str | None):
+def shared_vocabulary(spark: SparkSession, path: str | None):
+    """The text of a vocabulary file, sent to the executors; its size is fixed."""
     with open(path or vocabulary_path(), encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
@@ -177,10 +178,10 @@ def _shared_definition(spark: SparkSession, path: str | None):
 def encode_texts(spark: SparkSession, texts: DataFrame, path: str | None = None, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """(id, ids) of every text. Special tokens written out in a text become their ids."""
-    shared = _shared_definition(spark, path)
+    shared = shared_vocabulary(spark, path)
 
     def encode(batches):
-        _, pieces = _loaded(shared.value)
+        _, pieces = loaded_vocabulary(shared.value)
         for batch in batches:
             for row, data, offsets in text_arrays.chunks(batch.column("text")):
                 ids, ends = pieces.encode(data, offsets)
@@ -196,11 +197,11 @@ def encode_texts(spark: SparkSession, texts: DataFrame, path: str | None = None,
 def decode_tokens(spark: SparkSession, tokens: DataFrame, path: str | None = None, ids_column: str = "ids",
                   text_column: str = "decoded") -> DataFrame:
     """Add the text of every list of ids. Bytes that are no UTF-8 become U+FFFD; a null list gives an empty text."""
-    shared = _shared_definition(spark, path)
+    shared = shared_vocabulary(spark, path)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        pairs, _ = _loaded(shared.value)
+        pairs, _ = loaded_vocabulary(shared.value)
         out = []
         for start in range(0, len(lists), 500):
             part = lists.slice(start, 500)
