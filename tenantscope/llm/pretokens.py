@@ -110,11 +110,15 @@ class PieceCache:
         found |= fresh
         return [found[piece] for piece in pieces]
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a chunk end to end, and the n + 1 offsets into them."""
+    def encode(self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a chunk end to end, and where the ids of the texts begin and end.
+
+        With ``at``, borders between pieces, their places among the ids are given instead.
+        """
+        at = offsets if at is None else at
         starts = piece_starts(data, offsets, self._special)
         if not len(starts):
-            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(at), np.int64)
         ends = np.append(starts[1:], len(data))
         _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
@@ -125,4 +129,4 @@ class PieceCache:
         lengths = counts[which]
         total = np.concatenate(([0], np.cumsum(lengths)))
         tokens = flat[np.repeat(base[which] - total[:-1], lengths) + np.arange(total[-1])]
-        return tokens, total[np.searchsorted(starts, offsets)]
+        return tokens, total[np.searchsorted(starts, at)]

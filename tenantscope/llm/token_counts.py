@@ -71,14 +71,14 @@ class CountTree:
             node //= 2
 
 
-def count_leaves(data: np.ndarray, pieces: PieceCache) -> CountTree:
+def count_leaves(data: np.ndarray, pieces: PieceCache, leaf_bytes: int = LEAF_BYTES) -> CountTree:
     """The tree of one text."""
     if not len(data):
         return CountTree.of_leaves(np.zeros(1, np.int64), np.zeros(1, np.int64))
     whole = np.array([0, len(data)])
     starts = piece_starts(data, whole)
-    borders = starts[np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + 1, LEAF_BYTES)))]
-    _, ends = pieces.encode(data, np.append(borders, len(data)))
+    borders = starts[np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + 1, leaf_bytes)))]
+    _, ends = pieces.encode(data, whole, np.append(borders, len(data)))
     return CountTree.of_leaves(np.diff(np.append(borders, len(data))), np.diff(ends))
 
 
@@ -96,9 +96,10 @@ def apply_edit(text: bytes, tree: CountTree, start: int, end: int, replacement:
         if following and stop + shift - begin in piece_starts(region, np.array([0, len(region)])):
             break
         last, stop = last + 1, stop + following
-    region = np.frombuffer(changed[begin:stop + shift], np.uint8)
-    tokens, _ = pieces.encode(region, np.array([0, len(region)]))
-    tree.change(first, len(region), len(tokens))
+    size = stop + shift - begin
+    region = _whole_characters(np.frombuffer(changed[begin:begin + size + 16], np.uint8))
+    _, ends = pieces.encode(region, np.array([0, len(region)]), np.array([0, size]))
+    tree.change(first, size, int(ends[1]))
     for leaf in range(first + 1, last + 1):
         tree.change(leaf, 0, 0)
     return changed, len(region)
@@ -115,7 +116,7 @@ def _whole_characters(data: np.ndarray) -> np.ndarray:
 
 
 def build_counts(spark: SparkSession, texts: DataFrame, vocabulary: str | None = None, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """(id, tree) of every text; tree holds the sums of bytes and then of tokens."""
     shared = shared_vocabulary(spark, vocabulary)
 
@@ -124,7 +125,7 @@ def build_counts(spark: SparkSession, texts: DataFrame, vocabulary: str | None =
         pieces = PieceCache(pairs.encode_pieces, {})
         for batch in batches:
             data, offsets = text_arrays.text_bytes(batch.column("text"))
-            trees = [count_leaves(data[a:b], pieces).sums.ravel().astype(np.int32) for a, b in zip(offsets, offsets[1:])]
+            trees = [count_leaves(data[a:b], pieces, leaf_bytes).sums.ravel().astype(np.int32) for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(trees, pa.list_(pa.int32()))], names=["id", "tree"])
 
     narrow = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

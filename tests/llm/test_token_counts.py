@@ -9,9 +9,8 @@ from tenantscope.llm import byte_pairs, token_counts
 PARTS = ["word ", "'", "re", "s", "  ", "\n", "é", "日本", "12", "😀", "ing ", "t'", " ", "<|endoftext|>", "--"]
 
 
-def test_counts_stay_exact(spark, monkeypatch):
+def test_counts_stay_exact(spark):
     """Texts and edits are made up for the test."""
-    monkeypatch.setattr(token_counts, "LEAF_BYTES", 12)
     rng = random.Random(9)
     piece = lambda n: "".join(rng.choices(PARTS, k=n))
     docs = [(0, None, [(0, 0, "a")]), (1, "", None), (2, "abc", [(1, 9, None)]), (3, " " * 300, [(150, 151, "x")]),
@@ -21,13 +20,13 @@ def test_counts_stay_exact(spark, monkeypatch):
         places = sorted(rng.randrange(len(text) + 1) for _ in range(2 * rng.randrange(4)))
         docs.append((k, text, [(a, b, piece(rng.randrange(4))) for a, b in zip(places[::2], places[1::2])]))
     table = spark.createDataFrame(docs, "doc_id long, text string, edits array<struct<start: int, end: int, replacement: string>>")
-    trees = token_counts.build_counts(spark, table)
+    trees = token_counts.build_counts(spark, table, leaf_bytes=12)
     got = token_counts.edit_texts(spark, table, trees).collect()
     assert len(got) == len(docs)
     with open(byte_pairs.vocabulary_path(), encoding="utf-8") as file:
         pairs = byte_pairs.BytePairs(file.read())
     pieces = token_counts.PieceCache(pairs.encode_pieces, {})
-    count = lambda text: token_counts.count_leaves(np.frombuffer(text.encode(), "u1"), pieces).tokens
+    count = lambda text: len(pieces.encode(np.frombuffer(text.encode(), "u1"), np.array([0, len(text.encode())]))[0])
     for row in got:
         _, text, edits = docs[row["doc_id"]]
         old, new = text or "", text or ""
