@@ -105,10 +105,10 @@ def operation_ranking(events: DataFrame, **range_args) -> DataFrame:
 def dedupe_events(log: DataFrame) -> DataFrame:
     """One row per event_id. Copies of an event are identical, so any copy is kept.
 
-    The de-duplication aggregates map-side first, so repeated exports collapse
-    before the shuffle on event_id.
+    Comparing whole rows keeps this a hash aggregate, which collapses repeated
+    exports before the shuffle and sorts nothing.
     """
-    return log.dropDuplicates(["event_id"])
+    return log.distinct()
 
 
 def approx_distinct_actors(log: DataFrame, relative_sd: float = 0.01) -> DataFrame:

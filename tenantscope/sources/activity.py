@@ -15,7 +15,9 @@ _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?" + r"
 def parse_utc_instant(text: Column) -> Column:
     """ISO-8601 text to a timestamp; text without a zone is UTC; anything else is NULL."""
     trimmed = F.trim(text)
-    zoned = F.when(trimmed.rlike(_ZONE_SUFFIX), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    # Only a time of day can have a zone: the end of a bare date looks like one.
+    timed = F.when(trimmed.rlike(r":\d{2}"), trimmed).otherwise(F.concat(F.substring(trimmed, 1, 10), F.lit("T00:00")))
+    zoned = F.when(timed.rlike(r":\d{2}.*" + _ZONE_SUFFIX), timed).otherwise(F.concat(timed, F.lit("Z")))
     return F.when(trimmed.rlike(_ISO_INSTANT), F.try_to_timestamp(zoned))
 
 

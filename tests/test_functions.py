@@ -22,9 +22,9 @@ def test_lower_or_keeps_empty_string(spark):
 
 
 def test_build_target_omits_empty_parts(spark):
-    df = spark.createDataFrame([("s", "d", None), (None, "", None), ("", None, "e")], "s string, d string, e string")
+    df = spark.createDataFrame([("s", "d", None), (None, "", None), ("", None, "e"), ("s", "d", "e"), (None, "d", "")], "s string, d string, e string")
     got = [r.t for r in df.select(build_target(F.col("s"), F.col("d"), F.col("e")).alias("t")).collect()]
-    assert got == ["Server: s | Database: d", None, "Endpoint: e"]
+    assert got == ["Server: s | Database: d", None, "Endpoint: e", "Server: s | Database: d | Endpoint: e", "Database: d"]
 
 
 def test_is_falsy_follows_json_truthiness(spark):

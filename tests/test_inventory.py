@@ -23,7 +23,7 @@ def key_of(row):
 
 
 def stored_rows(scale):
-    return [tuple(r[c] for c in schemas.INVENTORY_COLUMNS)
+    return [model.checked(r[c] for c in schemas.INVENTORY_COLUMNS)
             for r in pq.read_table(f"{data_dir(scale)}/connection_inventory.parquet").to_pylist()]
 
 
@@ -63,7 +63,7 @@ def check_merge(result_rows, existing, new_by_origin):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_merge_inventory_new_values_win_and_nothing_is_deleted(spark, scale):
-    result = [tuple(r) for r in inventory.merge_inventory(spark, data_dir(scale)).collect()]
+    result = [model.checked(r) for r in inventory.merge_inventory(spark, data_dir(scale)).collect()]
     check_merge(result, stored_rows(scale), new_rows_by_origin(landed(scale)))
 
 
@@ -196,4 +196,4 @@ def test_incremental_with_nothing_changed_leaves_table_unchanged(spark):
     from datetime import datetime, timezone
     source = data_dir("sf0.01")
     result = inventory.incremental_inventory(spark, source, now=datetime(2030, 1, 1, tzinfo=timezone.utc))
-    assert sorted(map(tuple, result.collect()), key=str) == sorted(stored_rows("sf0.01"), key=str)
+    assert sorted(map(model.checked, result.collect()), key=str) == sorted(stored_rows("sf0.01"), key=str)

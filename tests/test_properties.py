@@ -35,7 +35,9 @@ def test_string_rules_match_python_truthiness(spark, rows):
     df = spark.createDataFrame(rows, "a string, b string, c string")
     got = [tuple(r) for r in df.select(first_nonempty(F.col("a"), F.col("b")),
                                        build_target(F.col("a"), F.col("b"), F.col("c"))).collect()]
-    assert got == [(model.either(a, b), model.target(a, b, c)) for a, b, c in rows]
+    assert [either for either, _ in got] == [model.either(a, b) for a, b, _ in rows]
+    assert [model.target_parts(target) for _, target in got] == [[value for value in row if value] for row in rows]
+    assert all(target != "" for _, target in got)
 
 
 def test_results_do_not_depend_on_ansi_mode(spark):

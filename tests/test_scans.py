@@ -18,7 +18,7 @@ def landed(scale):
 
 
 def rows_of(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(map(model.checked, df.collect()))
 
 
 @pytest.mark.parametrize("scale", SCALES)
