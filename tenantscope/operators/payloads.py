@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,28 +33,10 @@ REASON_TOO_LARGE = "too_large"
 VARIANT_SIZE_LIMIT = 128 * 1024 * 1024
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster's cores when the input has fewer splits than cores.
-
-    Parsing is CPU-bound and a file table may hold few, large rows per split;
-    a hash shuffle on file_path then pays for itself. Inputs that already have
-    enough splits are left as they are, so no shuffle is added at scale.
-    """
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        splits = files.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # Without a local SparkContext (Spark Connect) the split count is unknown; keep the input as it is.
-        return files
-    if splits < cores:
-        return files.repartition(cores, "file_path")
-    return files
-
-
 def parse_documents(files: DataFrame) -> DataFrame:
     """File columns plus ``doc``, the parsed body (NULL when the body is not valid JSON)."""
-    return spread_files(files).select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
-                                      F.octet_length("body").alias("body_bytes"))
+    return files.select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
+                        F.octet_length("body").alias("body_bytes"))
 
 
 def _payload_structs(doc: Column) -> Column:
@@ -94,15 +75,13 @@ def quarantine(files: DataFrame) -> DataFrame:
 
     Scalar roots and non-object root elements are skipped silently.
     """
-    docs = parse_documents(files)
-    reason = F.when(F.col("body_bytes") > F.lit(VARIANT_SIZE_LIMIT), F.lit(REASON_TOO_LARGE)) \
-        .otherwise(F.lit(REASON_INVALID_JSON))
-    invalid = docs.where(F.col("doc").isNull()).select(
-        "file_path", F.lit(None).cast("int").alias("root_index"), reason.alias("reason"))
-    nested = (docs.select("file_path", F.inline(_payload_structs(F.col("doc"))))
-              .where(~nested_objects_ok(F.col("payload")))
-              .select("file_path", "root_index", F.lit(REASON_NESTED_NON_OBJECT).alias("reason")))
-    return invalid.unionByName(nested)
+    too_large = F.col("body_bytes") > F.lit(VARIANT_SIZE_LIMIT)
+    reject = lambda index, reason: F.struct(index.cast("int").alias("root_index"), reason.alias("reason"))
+    unreadable = F.array(reject(F.lit(None), F.when(too_large, REASON_TOO_LARGE).otherwise(REASON_INVALID_JSON)))
+    nested = F.transform(F.filter(_payload_structs(F.col("doc")), lambda entry: ~nested_objects_ok(entry["payload"])),
+                         lambda entry: reject(entry["root_index"], F.lit(REASON_NESTED_NON_OBJECT)))
+    # One generator over one parse of each file gives both kinds of reject.
+    return parse_documents(files).select("file_path", F.inline(F.when(F.col("doc").isNull(), unreadable).otherwise(nested)))
 
 
 # ---------------------------------------------------------------- workspaces

@@ -1,17 +1,20 @@
 """Safe replacement of a table stored as Parquet without a transaction log.
 
-A table lives in a folder. Each write goes to a new ``v=<version>/data`` folder;
-only after the write has committed (and, when asked, proven non-empty) is a
-``v=<version>/published`` marker written. Readers take the newest published
-version, so they see either the old rows or the new ones, never a mix or none,
-and a failed write leaves the previous version readable. Versions are never
-rewritten in place, which also makes it safe to read the current version and
-write its replacement in one plan.
+A table lives in a folder. Each write goes to a new ``v=<id>/data`` folder; only
+after the write has committed (and, when asked, proven non-empty) does it become a
+version, by a ``published/<number>`` marker with the next number. Readers take the
+highest number, so they see either the old rows or the new ones, never a mix or none,
+and a failed write leaves the previous version readable. The catalog name moves after
+the marker, so both always show the version published last. Data folders are never
+rewritten, which also makes it safe to read the current version and write its
+replacement in one plan.
+
+A job that builds on the current version says which one (``base``). If another job
+has published since, ``PublishConflict`` is raised and the job merges again.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -32,32 +35,31 @@ class VersionedTable:
     def version_path(self, version: str) -> str:
         return f"{self.root.rstrip('/')}/v={version}/data"
 
-    def marker_path(self, version: str) -> str:
-        return f"{self.root.rstrip('/')}/v={version}/published"
+    def marker_path(self, number: int | str) -> str:
+        return f"{self.root.rstrip('/')}/published/{number}"
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+class PublishConflict(RuntimeError):
+    """Another job has published the table since this one read it."""
 
 
-def current_location(spark: SparkSession, table: VersionedTable) -> str | None:
-    """Path of the newest published version, or None when nothing is published."""
+def current_version(spark: SparkSession, table: VersionedTable) -> tuple[int, str | None]:
+    """Number and data location of the version published last; (0, None) when there is none."""
     try:
-        markers = spark.read.text(f"{table.root.rstrip('/')}/v=*/published")
+        markers = spark.read.text(table.marker_path("*"))
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
+            return 0, None
         raise
-    # Each marker holds "<version>\t<location>"; versions sort by publication time.
-    latest = markers.agg(F.max("value").alias("v")).first()
-    if latest is None or latest["v"] is None:
-        return None
-    return latest["v"].split("\t", 1)[1]
+    # Each marker holds "<number>\t<location>".
+    parts = F.split("value", "\t", 2)
+    latest = markers.agg(F.max(F.struct(parts[0].cast("long").alias("number"), parts[1].alias("location"))).alias("v")).first()["v"]
+    return (0, None) if latest is None else (latest["number"], latest["location"])
 
 
 def read_current(spark: SparkSession, table: VersionedTable, schema: StructType | None = None) -> DataFrame | None:
     """The current rows, or None when the table has never been published."""
-    location = current_location(spark, table)
+    _, location = current_version(spark, table)
     if location is None:
         return None
     reader = spark.read.format(table.fmt)
@@ -66,15 +68,19 @@ def read_current(spark: SparkSession, table: VersionedTable, schema: StructType
     return reader.load(location)
 
 
-def point_to(spark: SparkSession, table: VersionedTable, location: str) -> None:
-    """Publish an existing data location (for example a seed table) as the current version."""
-    _mark_published(spark, table, _new_version(), location)
+def seed(spark: SparkSession, table: VersionedTable, location: str) -> None:
+    """Make existing data the first version. The catalog name stays as it is until a job publishes."""
+    _mark_published(spark, table, 1, location)
 
 
-def _mark_published(spark: SparkSession, table: VersionedTable, version: str, location: str) -> None:
-    marker = spark.range(1).select(F.lit(f"{version}\t{location}").alias("value"))
-    marker.write.text(table.marker_path(version))
-    register_table(spark, table, location)
+def _mark_published(spark: SparkSession, table: VersionedTable, number: int, location: str) -> None:
+    marker = spark.range(1).select(F.lit(f"{number}\t{location}").alias("value"))
+    try:
+        marker.coalesce(1).write.mode("errorifexists").text(table.marker_path(number))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        raise PublishConflict(f"version {number} of {table.root} exists") from error
 
 
 def counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, Observation]:
@@ -84,17 +90,18 @@ def counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, Observatio
 
 
 def publish(spark: SparkSession, rows: DataFrame, table: VersionedTable, allow_empty: bool = False,
-            options: dict[str, str] | None = None, required: Observation | None = None) -> str | None:
+            options: dict[str, str] | None = None, required: Observation | None = None,
+            base: int | None = None) -> str | None:
     """Write ``rows`` as a new version and switch readers to it.
 
     Returns the new data location, or None when the table keeps its previous
     rows exactly: when ``rows`` was empty and ``allow_empty`` is false, or when
     ``required`` (a count observed on some input of ``rows``, see
     :func:`counted`) saw no rows. Counts are observed during the write, so no
-    second job reads anything back.
+    second job reads anything back. With ``base``, the number of the version that
+    ``rows`` builds on, the new one is only published if that is still current.
     """
-    version = _new_version()
-    location = table.version_path(version)
+    location = table.version_path(uuid.uuid4().hex)
     observed, observation = counted(rows, "publish")
     writer = observed.write.mode("errorifexists").format(table.fmt)
     for key, value in (options or {}).items():
@@ -104,7 +111,11 @@ def publish(spark: SparkSession, rows: DataFrame, table: VersionedTable, allow_e
         return None
     if required is not None and required.get["rows"] == 0:
         return None
-    _mark_published(spark, table, version, location)
+    number, _ = current_version(spark, table)
+    if base is not None and number != base:
+        raise PublishConflict(f"{table.root} is at version {number}, not {base}")
+    _mark_published(spark, table, number + 1, location)
+    register_table(spark, table, location)
     return location
 
 

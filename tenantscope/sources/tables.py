@@ -25,8 +25,14 @@ def activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet_table(spark, source_dir, "activity_log", schemas.ACTIVITY_LOG_SCHEMA)
 
 
-def scan_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_parquet_table(spark, source_dir, "scan_files", schemas.SCAN_FILES_SCHEMA)
+def scan_files(spark: SparkSession, source_dir: str, spread: bool = True) -> DataFrame:
+    """Landed scan files. Parsing them is bound by CPU, and a table may hold many bodies in one split.
+
+    With ``spread``, rows are dealt out by file path first. Turn it off for a
+    table whose splits already outnumber the cluster's cores: it saves a shuffle.
+    """
+    files = read_parquet_table(spark, source_dir, "scan_files", schemas.SCAN_FILES_SCHEMA)
+    return files.repartition("file_path") if spread else files
 
 
 def workspace_listing(spark: SparkSession, source_dir: str) -> DataFrame:

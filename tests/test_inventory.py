@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenantscope import schemas
 from tenantscope.operators import merge
 from tenantscope.plans import inventory
+from tenantscope.sinks.inventory_store import apply_rows, open_store
 from tenantscope.sinks.publish import VersionedTable, publish, read_current
 from tenantscope.sources.inventory import load_inventory_path
 from tests import model
@@ -23,7 +24,7 @@ def key_of(row):
 
 
 def stored_rows(scale):
-    return [model.checked(r[c] for c in schemas.INVENTORY_COLUMNS)
+    return [model.without_target(r[c] for c in schemas.INVENTORY_COLUMNS)
             for r in pq.read_table(f"{data_dir(scale)}/connection_inventory.parquet").to_pylist()]
 
 
@@ -63,7 +64,7 @@ def check_merge(result_rows, existing, new_by_origin):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_merge_inventory_new_values_win_and_nothing_is_deleted(spark, scale):
-    result = [model.checked(r) for r in inventory.merge_inventory(spark, data_dir(scale)).collect()]
+    result = [model.without_target(r) for r in inventory.merge_inventory(spark, data_dir(scale)).collect()]
     check_merge(result, stored_rows(scale), new_rows_by_origin(landed(scale)))
 
 
@@ -197,3 +198,39 @@ def test_incremental_with_nothing_changed_leaves_table_unchanged(spark):
     source = data_dir("sf0.01")
     result = inventory.incremental_inventory(spark, source, now=datetime(2030, 1, 1, tzinfo=timezone.utc))
     assert sorted(map(model.checked, result.collect()), key=str) == sorted(stored_rows("sf0.01"), key=str)
+
+
+def test_opening_and_failing_jobs_leave_the_catalog_table_alone(spark, scratch_dir):
+    name = "safe_publish_test"
+    row = lambda k: spark.read.parquet(f"{data_dir('sf0.01')}/connection_inventory.parquet").limit(1).withColumn(
+        "item_id", F.lit(k))
+    seed = f"{data_dir('sf0.01')}/connection_inventory.parquet"
+    first = open_store(spark, f"{scratch_dir}/a", name=name)
+    apply_rows(spark, first, row("one"), False, "first")
+    before = spark.table(name).collect()
+    second = open_store(spark, f"{scratch_dir}/b", seed, name=name)
+    assert spark.table(name).collect() == before
+    apply_rows(spark, second, row("none").where("false"), True, "no_rows")
+    assert spark.table(name).collect() == before
+    with pytest.raises(Exception, match="broken"):
+        apply_rows(spark, second, row("x").where(F.raise_error(F.lit("broken")).isNull()), True, "failing")
+    assert spark.table(name).collect() == before
+
+
+def test_overlapping_publishes_keep_the_rows_of_both(spark, scratch_dir, monkeypatch):
+    from tenantscope.sinks import inventory_store
+    source = spark.read.parquet(f"{data_dir('sf0.01')}/connection_inventory.parquet").limit(1)
+    row = lambda k: source.withColumn("item_id", F.lit(k))
+    store = open_store(spark, scratch_dir, name="overlap_test")
+    real, calls = inventory_store.publish, []
+
+    def slow_publish(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:  # another job publishes while this one is still writing
+            apply_rows(spark, store, row("fast"), True, "fast")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(inventory_store, "publish", slow_publish)
+    apply_rows(spark, store, row("slow"), True, "slow")
+    assert {r["item_id"] for r in store.current(spark).collect()} == {"fast", "slow"}
+    assert {r["item_id"] for r in spark.table("overlap_test").collect()} == {"fast", "slow"}

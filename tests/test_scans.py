@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from tenantscope import schemas
 from tenantscope.plans import scans
 from tests import model
 from tests.conftest import data_dir
@@ -18,7 +19,7 @@ def landed(scale):
 
 
 def rows_of(df):
-    return Counter(map(model.checked, df.collect()))
+    return Counter(map(model.checked if tuple(df.columns) == schemas.INVENTORY_COLUMNS else tuple, df.collect()))
 
 
 @pytest.mark.parametrize("scale", SCALES)
