@@ -71,15 +71,20 @@ class CountTree:
             node //= 2
 
 
-def count_leaves(data: np.ndarray, pieces: PieceCache, leaf_bytes: int = LEAF_BYTES) -> CountTree:
-    """The tree of one text."""
-    if not len(data):
-        return CountTree.of_leaves(np.zeros(1, np.int64), np.zeros(1, np.int64))
-    whole = np.array([0, len(data)])
-    starts = piece_starts(data, whole)
-    borders = starts[np.unique(np.searchsorted(starts, np.arange(0, starts[-1] + 1, leaf_bytes)))]
-    _, ends = pieces.encode(data, whole, np.append(borders, len(data)))
-    return CountTree.of_leaves(np.diff(np.append(borders, len(data))), np.diff(ends))
+def count_leaves(data: np.ndarray, offsets: np.ndarray, pieces: PieceCache, leaf_bytes: int = LEAF_BYTES) -> list[CountTree]:
+    """The trees of all texts of a chunk."""
+    starts = piece_starts(data, offsets)
+    # A leaf begins with the first piece in each stretch of leaf_bytes of its text.
+    stretch = (starts - offsets[np.searchsorted(offsets, starts, side="right") - 1]) // leaf_bytes
+    first = np.ones(len(starts), bool)
+    first[1:] = stretch[1:] != stretch[:-1]
+    first |= np.isin(starts, offsets)
+    borders = np.append(starts[first], len(data))
+    _, ends = pieces.encode(data, offsets, borders)
+    sizes, tokens, bounds = np.diff(borders), np.diff(ends), np.searchsorted(borders[:-1], offsets)
+    none = np.zeros(1, np.int64)
+    return [CountTree.of_leaves(sizes[a:b], tokens[a:b]) if b > a else CountTree.of_leaves(none, none)
+            for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
 
 
 def apply_edit(text: bytes, tree: CountTree, start: int, end: int, replacement: bytes, pieces: PieceCache) -> tuple[bytes, int]:
@@ -124,9 +129,10 @@ def build_counts(spark: SparkSession, texts: DataFrame, vocabulary: str | None =
         pairs, _ = loaded_vocabulary(shared.value)
         pieces = PieceCache(pairs.encode_pieces, {})
         for batch in batches:
-            data, offsets = text_arrays.text_bytes(batch.column("text"))
-            trees = [count_leaves(data[a:b], pieces, leaf_bytes).sums.ravel().astype(np.int32) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(trees, pa.list_(pa.int32()))], names=["id", "tree"])
+            for row, data, offsets in text_arrays.chunks(batch.column("text")):
+                trees = [tree.sums.ravel().astype(np.int32) for tree in count_leaves(data, offsets, pieces, leaf_bytes)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(row, len(trees)), pa.array(trees, pa.list_(pa.int32()))], names=["id", "tree"])
 
     narrow = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return narrow.mapInArrow(build, "id long, tree array<int>").withColumnRenamed("id", id_column)
