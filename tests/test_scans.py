@@ -5,8 +5,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tenantscope import schemas
+from tenantscope.operators import payloads
 from tenantscope.plans import scans
 from tests import model
 from tests.conftest import data_dir
@@ -234,3 +236,12 @@ def test_connection_drift_matches_model(spark, scale):
     got = {tuple(r[:6]): (r.first_seen, r.last_seen, r.payload_count)
            for r in scans.connection_drift(spark, data_dir(scale)).collect()}
     assert got == expected
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    """The body is made up for the test."""
+    body = '{"workspaces": [], "workspaces": [{"id": "w", "id": "w1", "items": []}]}'
+    files = spark.createDataFrame([("a.json", None, None, None, len(body), body)], schemas.SCAN_FILES_SCHEMA)
+    assert payloads.quarantine(files).count() == 0
+    rows = payloads.workspace_elements(payloads.accepted_payloads(files)).select(F.try_variant_get("ws", "$.id", "string"))
+    assert [r[0] for r in rows.collect()] == ["w1"]
