@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope import schemas
-from tenantscope.functions import contains_any, count_elements
+from tenantscope.functions import contains_any, count_elements, is_nonempty
 from tenantscope.operators.audit import external_access_events
+from tenantscope.operators.merge import all_of
 
 
 def cloud_connections(inventory: DataFrame) -> DataFrame:
@@ -167,3 +168,30 @@ def owner_external_exposure(events: DataFrame, inventory: DataFrame, **range_arg
         F.sum("n").cast("bigint").alias("event_count"),
         F.count_distinct("actor").alias("distinct_actors"),
         F.count_distinct("workspace_id").alias("workspace_count"))
+
+
+def source_usage(inventory: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per data source of the inventory: its items and workspaces, and the events on those items.
+
+    A source is a connector, server, database and endpoint (NULL equals NULL), of
+    which one of the last three names it. Events are counted per item and actor
+    before they meet the inventory, so a busy item or account costs one row each.
+    """
+    source = ["connector", "server", "database", "endpoint"]
+    named = is_nonempty(F.col("server")) | is_nonempty(F.col("database")) | is_nonempty(F.col("endpoint"))
+    rows = inventory.where(named)
+    size = rows.groupBy(*source).agg(
+        F.count_distinct("item_id").alias("item_count"), F.count_distinct("workspace_id").alias("workspace_count"))
+    # Copies of an event are equal, so an event belongs to one item and one actor.
+    events = activity.where(F.col("item_id").isNotNull()).groupBy(
+        "item_id", F.trim(F.lower("actor")).alias("actor"),
+    ).agg(F.count_distinct("event_id").alias("events"), F.max("event_time").alias("last_used"))
+    use = rows.select(*source, "item_id").distinct().join(events, "item_id").groupBy(*source, "actor").agg(
+        F.sum("events").alias("events"), F.max("last_used").alias("last_used"),
+    ).groupBy(*source).agg(F.sum("events").alias("event_count"), F.count("actor").alias("actor_count"),
+                           F.max("last_used").alias("last_used"))
+    same = all_of([F.col(f"size.{c}").eqNullSafe(F.col(f"use.{c}")) for c in source])
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return size.alias("size").join(use.alias("use"), same, "left").select(
+        *[F.col(f"size.{c}").alias(c) for c in source], "item_count", "workspace_count",
+        zero("event_count"), zero("actor_count"), "last_used")

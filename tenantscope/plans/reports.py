@@ -106,6 +106,47 @@ FROM (SELECT *, row_number() OVER (PARTITION BY setting_name ORDER BY position D
 WHERE rn = 1
 """
 
+SOURCE_USAGE_SQL = """
+WITH rows AS (
+  SELECT * FROM connection_inventory
+  WHERE coalesce(server, '') <> '' OR coalesce(database, '') <> '' OR coalesce(endpoint, '') <> ''
+)
+SELECT r.connector, r.server, r.database, r.endpoint,
+       count(DISTINCT r.item_id) AS item_count, count(DISTINCT r.workspace_id) AS workspace_count,
+       count(DISTINCT a.event_id) AS event_count, count(DISTINCT trim(lower(a.actor))) AS actor_count,
+       max(a.event_time) AS last_used
+FROM rows r LEFT JOIN activity_log a ON a.item_id = r.item_id
+GROUP BY 1, 2, 3, 4
+"""
+
+# Each listing against the one before it; column values are compared as sets, in which NULL is a value.
+LISTING_CHANGES_SQL = """
+WITH listings AS (
+  SELECT listed_at, lag(listed_at) OVER (ORDER BY listed_at) AS before
+  FROM (SELECT DISTINCT listed_at FROM listing_history)
+), states AS (
+  SELECT listed_at, workspace_id,
+         list_sort(list(DISTINCT coalesce('=' || capacity_id, ''))) AS capacity_id,
+         list_sort(list(DISTINCT coalesce('=' || modified_at, ''))) AS modified_at,
+         list_sort(list(DISTINCT coalesce('=' || name, ''))) AS name,
+         list_sort(list(DISTINCT coalesce('=' || state, ''))) AS state,
+         list_sort(list(DISTINCT coalesce('=' || type, ''))) AS type
+  FROM listing_history WHERE workspace_id <> '' GROUP BY 1, 2
+), old AS (SELECT l.listed_at AS at, s.* FROM states s JOIN listings l ON l.before = s.listed_at
+), new AS (SELECT s.listed_at AS at, s.* FROM states s JOIN listings l ON l.listed_at = s.listed_at AND l.before IS NOT NULL
+), compared AS (
+  SELECT coalesce(new.at, old.at) AS listed_at, coalesce(new.workspace_id, old.workspace_id) AS workspace_id,
+         CASE WHEN old.at IS NULL THEN 'added' WHEN new.at IS NULL THEN 'removed' ELSE 'changed' END AS change,
+         list_filter([CASE WHEN old.capacity_id <> new.capacity_id THEN 'capacity_id' END,
+                      CASE WHEN old.modified_at <> new.modified_at THEN 'modified_at' END,
+                      CASE WHEN old.name <> new.name THEN 'name' END,
+                      CASE WHEN old.state <> new.state THEN 'state' END,
+                      CASE WHEN old.type <> new.type THEN 'type' END], lambda c: c IS NOT NULL) AS changed_columns
+  FROM old FULL JOIN new ON old.at = new.at AND old.workspace_id = new.workspace_id
+)
+SELECT * FROM compared WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
 
 def _inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_inventory_path(spark, tables.connection_inventory_path(source_dir))
@@ -186,3 +227,13 @@ def changed_workspaces(spark: SparkSession, source_dir: str, now: datetime | Non
 
 def relevant_tenant_settings(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.relevant_tenant_settings(tables.tenant_settings(spark, source_dir))
+
+
+def source_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each data source is used, unused ones included."""
+    return reports.source_usage(_inventory(spark, source_dir), tables.activity_log(spark, source_dir))
+
+
+def listing_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workspaces added, removed or changed between successive listings."""
+    return workspaces.listing_changes(tables.listing_history(spark, source_dir))

@@ -74,6 +74,8 @@ WORKSPACE_LISTING_SCHEMA = T.StructType([
     T.StructField("modified_at", T.TimestampType()),
 ])
 
+LISTING_HISTORY_SCHEMA = T.StructType([T.StructField("listed_at", T.TimestampType()), *WORKSPACE_LISTING_SCHEMA.fields])
+
 TENANT_SETTINGS_SCHEMA = T.StructType([
     T.StructField("position", T.LongType()),
     T.StructField("setting_name", T.StringType()),

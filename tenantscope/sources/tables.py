@@ -35,10 +35,22 @@ def scan_files(spark: SparkSession, source_dir: str, spread: bool = True) -> Dat
     return files.repartition("file_path") if spread else files
 
 
+def all_scan_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files of every round of scans; a path that landed in both rounds counts as its later file."""
+    later = read_parquet_table(spark, source_dir, "rescan_files", schemas.SCAN_FILES_SCHEMA)
+    earlier = read_parquet_table(spark, source_dir, "scan_files", schemas.SCAN_FILES_SCHEMA)
+    other = earlier.join(later.select("file_path"), "file_path", "left_anti").select(*later.columns)
+    return later.unionByName(other).repartition("file_path")
+
+
 def workspace_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet_table(spark, source_dir, "workspace_listing", schemas.WORKSPACE_LISTING_SCHEMA)
 
 
+def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_parquet_table(spark, source_dir, "listing_history", schemas.LISTING_HISTORY_SCHEMA)
+
+
 def tenant_settings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet_table(spark, source_dir, "tenant_settings", schemas.TENANT_SETTINGS_SCHEMA)
 
