@@ -13,8 +13,9 @@ between white space). Every pair that reaches the threshold is found:
    further work.
 4. The texts of the other keys are compared in tiles of bounded size, ordered by
    set size. Bitmap signatures of the sets bound the overlap from above: each bit
-   set in one signature alone is an element the other set lacks. Pairs that could
-   still reach the threshold are bounded once more by bitmaps that grow with the
+   set in one signature alone is an element the other set lacks. A pair that shares
+   many keys is passed on by one of them. Pairs that could still reach the threshold
+   are bounded once more by bitmaps that grow with the
    sets, and the rest are decided by intersecting their sorted sets.
 
 Texts without words, and nulls, have an empty set and link with nothing. Texts of
@@ -37,9 +38,11 @@ from tenantscope.llm.staging import Stages
 from tenantscope.sources.tables import read_parquet_table
 
 SHINGLE = 5
-SIGNATURE_BITS = 512
+SIGNATURE_BITS = 1024
 TILE_ROWS = 1024
+LEAST_KEYS = 16  # keys of each text by which a pair that was met before is recognised
 MAX_COMMON = 500_000  # shingles whose place in the order is broadcast
+_NO_KEY = 2**31 - 1  # fills up the least keys of short texts
 _HASH_BITS = np.uint64(48)
 _ROW_BITS = np.uint64(50)
 _HASH = np.uint64((1 << 48) - 1)
@@ -75,15 +78,22 @@ def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["shingle", "n"])
 
 
-def common_shingles(texts: DataFrame, most: int = MAX_COMMON) -> np.ndarray:
-    """Hashes of the most widespread shingles, rarest first.
+def common_shingles(texts: DataFrame, stages: Stages, most: int = MAX_COMMON) -> np.ndarray:
+    """Hashes of the most widespread shingles, rarest first; ``most`` at most.
 
     This only settles the order in which shingles become keys: links are found
-    under any order, but keys that many texts share cost more comparisons.
+    under any order, but keys that many texts share cost more comparisons. The list
+    ends where the next class of equally widespread shingles would not fit.
     """
     counts = texts.mapInArrow(_count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "shingle").limit(most).toPandas()
-    return rows["shingle"].to_numpy(np.int64)[::-1].astype(np.uint64)
+    spread = F.floor(8 * F.log2("n")).cast("int")
+    counts = stages.keep("common", counts.withColumn("spread", spread))
+    classes = counts.groupBy("spread").count().toPandas().sort_values("spread", ascending=False)
+    fitting = classes["spread"][classes["count"].cumsum() <= most]
+    if fitting.empty:
+        return np.zeros(0, np.uint64)
+    rows = counts.where(F.col("spread") >= int(fitting.min())).select("shingle", "n").toPandas()
+    return rows.sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).astype(np.uint64)
 
 
 def _in_order(rows: np.ndarray, values: np.ndarray, common: np.ndarray, ranks: np.ndarray,
@@ -221,6 +231,7 @@ def _tile_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
     key, low, high, block, ids, label, size = (
         batch.column(name).to_numpy() for name in ("key", "low", "high", "block", "id", "label", "n_shingles"))
     bits = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint64).reshape(len(key), -1)
+    least = batch.column("least_keys").flatten().to_numpy().reshape(len(key), LEAST_KEYS)
     active, apart, found = np.arange(len(key)), 0, []
     while len(active):
         apart += 1
@@ -235,7 +246,11 @@ def _tile_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
         alone_b = np.bitwise_count(bits[b] & ~bits[a]).sum(axis=1, dtype=np.int64)
         most = np.minimum(size[a] - alone_a, size[b] - alone_b)
         could = 7 * most >= 3 * (size[a] + size[b])
-        found.append((ids[a[could]], ids[b[could]]))
+        a, b = a[could], b[could]
+        # A smaller key that both texts hold has its own tile, which finds the pair too.
+        smaller = np.where(least[a] < key[a, None], least[a], _NO_KEY)
+        new = ~((smaller[:, :, None] == least[b][:, None, :]) & (smaller != _NO_KEY)[:, :, None]).any(axis=(1, 2))
+        found.append((ids[a[new]], ids[b[new]]))
     pairs = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(pair) for pair in found)])
     pairs = np.unique(np.sort(pairs, axis=1), axis=0)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
@@ -246,7 +261,7 @@ def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_
     """One row per text: its id, n_shingles, and component_id, the smallest id reachable by links."""
     stages = Stages(spark, "similarity_join")
     texts = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sets = stages.keep("sets", sketches(spark, texts, common_shingles(texts.select("text"))))
+    sets = stages.keep("sets", sketches(spark, texts, common_shingles(texts.select("text"), stages)))
 
     classes = stages.keep("classes", sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("signature").alias("signature"),
@@ -275,10 +290,12 @@ def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_
     ).where("least <> most").select(
         "key", "id", "label", F.floor((F.col("place") - 1) / TILE_ROWS).cast("int").alias("block"),
         F.floor((F.col("rows") - 1) / TILE_ROWS).cast("int").alias("last"))
-    tiles = stages.keep("open", open_).join(classes.select("id", "n_shingles", "signature"), "id").select(
+    padded = F.concat(F.array_sort("keys"), F.array_repeat(F.lit(_NO_KEY), LEAST_KEYS))
+    sketched = classes.select("id", "n_shingles", "signature", F.slice(padded, 1, LEAST_KEYS).alias("least_keys"))
+    tiles = stages.keep("open", open_).join(sketched, "id").select(
         "*", F.explode(F.sequence(F.lit(0), "last")).alias("other"),
     ).select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-             "id", "label", "n_shingles", "signature")
+             "id", "label", "n_shingles", "signature", "least_keys")
     pairs = tiles.repartition("key", "low", "high").sortWithinPartitions(
         "key", "low", "high", "n_shingles", "id").mapInArrow(_compare_tiles, "a long, b long").distinct()
     more = verified(stages.keep("pairs", pairs), classes, sharing)
