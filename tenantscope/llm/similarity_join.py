@@ -82,17 +82,21 @@ def common_shingles(texts: DataFrame, stages: Stages, most: int = MAX_COMMON) ->
     """Hashes of the most widespread shingles, rarest first; ``most`` at most.
 
     This only settles the order in which shingles become keys: links are found
-    under any order, but keys that many texts share cost more comparisons. The list
-    ends where the next class of equally widespread shingles would not fit.
+    under any order, but keys that many texts share cost more comparisons. Of the
+    last class of equally widespread shingles, those with the smallest hashes fill the list.
     """
     counts = texts.mapInArrow(_count_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     spread = F.floor(8 * F.log2("n")).cast("int")
     counts = stages.keep("common", counts.withColumn("spread", spread))
     classes = counts.groupBy("spread").count().toPandas().sort_values("spread", ascending=False)
-    fitting = classes["spread"][classes["count"].cumsum() <= most]
-    if fitting.empty:
-        return np.zeros(0, np.uint64)
-    rows = counts.where(F.col("spread") >= int(fitting.min())).select("shingle", "n").toPandas()
+    total = classes["count"].cumsum()
+    whole = classes["spread"][total <= most]
+    rest = classes[total > most][:1]
+    listed = F.col("spread").isin([int(value) for value in whole])
+    for value, count in zip(rest["spread"], rest["count"]):
+        share = 0.99 * (most - int(classes["count"][total <= most].sum())) / count  # hashes are spread evenly
+        listed |= (F.col("spread") == int(value)) & (F.col("shingle") < int(share * 2**48))
+    rows = counts.where(listed).select("shingle", "n").toPandas()
     return rows.sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).astype(np.uint64)
 
 
