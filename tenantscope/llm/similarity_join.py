@@ -13,8 +13,9 @@ between white space). Every pair that reaches the threshold is found:
    further work.
 4. The texts of the other keys are compared in tiles of bounded size, ordered by
    set size. Bitmap signatures of the sets bound the overlap from above: each bit
-   set in one signature alone is an element the other set lacks. A pair that shares
-   many keys is passed on by one of them. Pairs that could still reach the threshold
+   set in one signature alone is an element the other set lacks. So does a key's place
+   in a set, as nothing before the first shared key is shared. A pair that shares
+   many keys is passed on by the first of them. Pairs that could still reach the threshold
    are bounded once more by bitmaps that grow with the
    sets, and the rest are decided by intersecting their sorted sets.
 
@@ -40,9 +41,9 @@ from tenantscope.sources.tables import read_parquet_table
 SHINGLE = 5
 SIGNATURE_BITS = 1024
 TILE_ROWS = 1024
-LEAST_KEYS = 16  # keys of each text by which a pair that was met before is recognised
+FIRST_KEYS = 16  # keys of each text by which a pair that was met before is recognised
 MAX_COMMON = 500_000  # shingles whose place in the order is broadcast
-_NO_KEY = 2**31 - 1  # fills up the least keys of short texts
+_NO_KEY = 2**31 - 1  # fills up the first keys of short texts
 _HASH_BITS = np.uint64(48)
 _ROW_BITS = np.uint64(50)
 _HASH = np.uint64((1 << 48) - 1)
@@ -232,10 +233,11 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _tile_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
-    key, low, high, block, ids, label, size = (
-        batch.column(name).to_numpy() for name in ("key", "low", "high", "block", "id", "label", "n_shingles"))
+    key, low, high, block, ids, label, size, place = (
+        batch.column(name).to_numpy() for name in ("key", "low", "high", "block", "id", "label", "n_shingles", "place"))
     bits = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint64).reshape(len(key), -1)
-    least = batch.column("least_keys").flatten().to_numpy().reshape(len(key), LEAST_KEYS)
+    earlier = batch.column("first_keys").flatten().to_numpy().reshape(len(key), FIRST_KEYS)
+    earlier = np.where(np.arange(FIRST_KEYS) < place[:, None], earlier, _NO_KEY)
     active, apart, found = np.arange(len(key)), 0, []
     while len(active):
         apart += 1
@@ -248,12 +250,12 @@ def _tile_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
         a, b = active[open_], other[open_]
         alone_a = np.bitwise_count(bits[a] & ~bits[b]).sum(axis=1, dtype=np.int64)
         alone_b = np.bitwise_count(bits[b] & ~bits[a]).sum(axis=1, dtype=np.int64)
-        most = np.minimum(size[a] - alone_a, size[b] - alone_b)
+        most = np.minimum(size[a] - np.maximum(alone_a, place[a]), size[b] - np.maximum(alone_b, place[b]))
         could = 7 * most >= 3 * (size[a] + size[b])
         a, b = a[could], b[could]
-        # A smaller key that both texts hold has its own tile, which finds the pair too.
-        smaller = np.where(least[a] < key[a, None], least[a], _NO_KEY)
-        new = ~((smaller[:, :, None] == least[b][:, None, :]) & (smaller != _NO_KEY)[:, :, None]).any(axis=(1, 2))
+        # A key that comes earlier in both texts has its own tile, which finds the pair too.
+        met = (earlier[a][:, :, None] == earlier[b][:, None, :]) & (earlier[a] != _NO_KEY)[:, :, None]
+        new = ~met.any(axis=(1, 2))
         found.append((ids[a[new]], ids[b[new]]))
     pairs = np.concatenate([np.zeros((0, 2), np.int64), *(np.column_stack(pair) for pair in found)])
     pairs = np.unique(np.sort(pairs, axis=1), axis=0)
@@ -272,9 +274,10 @@ def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_
         F.first("outline").alias("outline")))
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(4 / 3))).cast("int")
     of_key = Window.partitionBy("key").orderBy("band", "id")
-    entries = classes.select("id", "n_shingles", band.alias("band"), F.explode("keys").alias("key"))
+    entries = classes.select("id", "n_shingles", band.alias("band"),
+                             F.posexplode("keys").alias("place", "key"))
     shared = stages.keep("shared", entries.select(
-        "key", "id", "n_shingles", F.lag("id").over(of_key).alias("before"), F.lead("id").over(of_key).alias("after"),
+        "key", "place", "id", "n_shingles", F.lag("id").over(of_key).alias("before"), F.lead("id").over(of_key).alias("after"),
         F.first("id").over(Window.partitionBy("key", "band").orderBy("id")).alias("anchor"),
     ).where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after"))
     sharing = stages.keep("texts", texts.join(shared.select("id").distinct(), "id", "left_semi"))
@@ -286,20 +289,20 @@ def similar_groups(spark: SparkSession, texts: DataFrame, id_column: str = "doc_
     near = connected_components(links, stages, "near")
 
     labelled = shared.join(near.select(F.col("node").alias("id"), "label"), "id", "left").select(
-        "key", "id", "n_shingles", F.coalesce("label", "id").alias("label"))
+        "key", "place", "id", "n_shingles", F.coalesce("label", "id").alias("label"))
     whole, by_size = Window.partitionBy("key"), Window.partitionBy("key").orderBy("n_shingles", "id")
     open_ = labelled.select(
         "*", F.min("label").over(whole).alias("least"), F.max("label").over(whole).alias("most"),
-        F.count("*").over(whole).alias("rows"), F.row_number().over(by_size).alias("place"),
+        F.count("*").over(whole).alias("rows"), F.row_number().over(by_size).alias("row"),
     ).where("least <> most").select(
-        "key", "id", "label", F.floor((F.col("place") - 1) / TILE_ROWS).cast("int").alias("block"),
+        "key", "place", "id", "label", F.floor((F.col("row") - 1) / TILE_ROWS).cast("int").alias("block"),
         F.floor((F.col("rows") - 1) / TILE_ROWS).cast("int").alias("last"))
-    padded = F.concat(F.array_sort("keys"), F.array_repeat(F.lit(_NO_KEY), LEAST_KEYS))
-    sketched = classes.select("id", "n_shingles", "signature", F.slice(padded, 1, LEAST_KEYS).alias("least_keys"))
+    padded = F.concat("keys", F.array_repeat(F.lit(_NO_KEY), FIRST_KEYS))
+    sketched = classes.select("id", "n_shingles", "signature", F.slice(padded, 1, FIRST_KEYS).alias("first_keys"))
     tiles = stages.keep("open", open_).join(sketched, "id").select(
         "*", F.explode(F.sequence(F.lit(0), "last")).alias("other"),
     ).select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-             "id", "label", "n_shingles", "signature", "least_keys")
+             "place", "id", "label", "n_shingles", "signature", "first_keys")
     pairs = tiles.repartition("key", "low", "high").sortWithinPartitions(
         "key", "low", "high", "n_shingles", "id").mapInArrow(_compare_tiles, "a long, b long").distinct()
     more = verified(stages.keep("pairs", pairs), classes, sharing)
