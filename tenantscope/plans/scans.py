@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantscope import schemas
+from tenantscope.functions import as_array, parse_json_text
 from tenantscope.operators import extracts, flatten, merge, payloads, workspaces
 from tenantscope.operators.inventory_rows import DEFAULT_LANDING_FOLDER, embedded_workspaces, flatten_with_origin
 from tenantscope.session import new_run_dir
@@ -193,7 +194,8 @@ def run_workspace_json_export(spark: SparkSession, files: DataFrame, output_dir:
     docs = extracts.latest_workspace_documents(payloads.all_payloads(files))
     location = publish(spark, docs, VersionedTable(f"{output_dir}/documents_table"), allow_empty=True)
     table = spark.read.parquet(location)
-    write_documents_by_key(table, f"{output_dir}/documents", ["workspace_id"], "document")
+    elements = as_array(parse_json_text(F.col("document")), "$.workspaces")
+    write_documents_by_key(table.select("workspace_id", elements.alias("workspaces")), f"{output_dir}/documents", ["workspace_id"])
     return table
 
 

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tenantscope import schemas
 from tenantscope.operators import payloads
 from tenantscope.plans import scans
+from tenantscope.sources import tables
 from tests import model
 from tests.conftest import data_dir
 
@@ -208,6 +211,16 @@ def test_workspace_json_export_keeps_latest_element_whole(spark):
     assert got == {k: (v[1], {"workspaces": [v[2]]}) for k, v in latest.items()}
 
 
+def test_workspace_json_export_writes_one_json_file_per_workspace(spark, scratch_dir):
+    rows = scans.run_workspace_json_export(spark, tables.scan_files(spark, data_dir("sf0.01")), scratch_dir).collect()
+    written = {}
+    for path in Path(scratch_dir, "documents").glob("workspace_id=*/*.json"):
+        workspace_id = unquote(path.parent.name.removeprefix("workspace_id="))
+        assert workspace_id not in written
+        written[workspace_id] = json.loads(path.read_text(encoding="utf-8"))
+    assert written == {r.workspace_id: json.loads(r.document) for r in rows}
+
+
 def test_payload_archive_replays_the_payloads(spark):
     expected = Counter()
     for f in landed("sf0.01"):
