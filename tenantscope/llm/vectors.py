@@ -19,3 +19,11 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
     values = vectors.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 0))
+
+
+def of_one_length(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The vectors of the most frequent length (of equals the longest), that length, and how many there are."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+    found = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    length, count = found or (0, 0)
+    return vectors.where(F.size("vector") == length), length, count

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantscope.llm.vectors import finite_vectors, matrix
+from tenantscope.llm.vectors import finite_vectors, matrix, of_one_length
 from tenantscope.sources.tables import read_parquet_table
 
 STEPS = 64  # whole steps in one unit of a component
@@ -109,10 +109,7 @@ def usable(rows: DataFrame, id_column: str, vector_column: str) -> tuple[DataFra
     """(id, vector) of the rows that take part, and the length of their vectors (0 if there are none)."""
     vectors = finite_vectors(rows, id_column, vector_column).where(
         F.forall("vector", lambda x: F.abs(x) < LARGEST) & (F.size("vector") > 0))
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    found = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    length = found["length"] if found else 0
-    return vectors.where(F.size("vector") == length), length
+    return of_one_length(vectors)[:2]
 
 
 def fit(vectors: DataFrame, length: int, most: int = COMPONENTS) -> Whitening | None:
