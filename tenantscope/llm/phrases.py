@@ -36,6 +36,8 @@ LEAST = 100
 LONGEST = 5
 MOST = 2000
 SHARD_WORDS = 6_000_000
+COUNTED_WORDS = 2_000_000  # words that are counted at once; their text is kept too
+SHARD_BYTES = 1 << 28
 BITMAP_BITS = 27
 _BATCH = 1 << 16
 _RANKED_PARTS = 64
@@ -49,38 +51,41 @@ WORD[[9, 32]] = False
 
 @dataclass
 class Shard:
-    """Words of one language: lower-case bytes, spans in them, hashes, and the piece each word is in."""
+    """Words of one language: hashes, which of them begin a piece, and their spans in lower-case bytes."""
 
-    data: np.ndarray
+    hashes: np.ndarray
+    begins: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    hashes: np.ndarray
-    pieces: np.ndarray
+    data: np.ndarray
 
     def windows(self, found) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Yield (size, hashes, first places, counts) of the phrases of each size that ``found`` lets pass.
 
         ``found`` takes different hashes and their counts. Only phrases whose parts have passed are tried.
         """
-        words = text_arrays.Words(self.starts, self.ends, self.hashes, np.array([0, len(self.starts)]))
-        at = np.arange(len(self.starts))
+        words = text_arrays.Words(self.starts, self.ends, self.hashes, np.array([0, len(self.hashes)]))
+        at = np.arange(len(self.hashes))
         for size in range(1, LONGEST + 1):
             hashes, first, which, counts = np.unique(
                 words.window_hashes(at, size), return_index=True, return_inverse=True, return_counts=True)
             passed = found(hashes, counts)
             yield size, hashes[passed], at[first[passed]], counts[passed]
             at = at[passed[which]]
-            # The next size needs two neighbouring phrases of this one within a piece.
-            follows = np.flatnonzero(at[1:] == at[:-1] + 1)
-            at = at[follows]
-            at = at[self.pieces[at] == self.pieces[at + size]]
+            del hashes, first, which, counts
+            # A longer phrase needs two neighbouring ones of this size. Those of several words overlap, so only
+            # single words can be in different pieces.
+            at = at[:-1][at[1:] == at[:-1] + 1]
+            if size == 1:
+                at = at[~self.begins[at + 1]]
 
     def phrases(self, at: np.ndarray, size: int) -> pa.Array:
         """The ``size`` words from each place on, with a space between them."""
         words = (at[:, None] + np.arange(size)).ravel()
-        lengths = self.ends[words] - self.starts[words] + 1
+        starts = self.starts[words].astype(np.int64)
+        lengths = self.ends[words] - starts + 1
         ends = np.cumsum(lengths)
-        text = self.data[np.repeat(self.starts[words] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        text = self.data[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())]
         text[ends - 1] = 32
         last = ends[size - 1::size]
         text = np.delete(text, last - 1)
@@ -99,39 +104,49 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
         yield language, batch.take(pa.array(order[borders[k]:borders[k + 1]]))
 
 
-def _parts(batch: pa.RecordBatch, seed: int) -> Iterator[Shard]:
+def _parts(batch: pa.RecordBatch, seed: int, with_text: bool) -> Iterator[list[np.ndarray]]:
+    """The fields of a shard for every chunk of texts."""
     for _, data, offsets in text_arrays.chunks(batch.column("text")):
         data = text_arrays.LOWER[data]
         words = text_arrays.find_words(data, offsets, WORD)
-        pieces = np.cumsum(BREAK[data])[words.starts] + words.rows() if len(words.starts) else words.starts
+        breaks = np.cumsum(BREAK[data], dtype=np.int32)[words.starts] if len(words.starts) else words.starts
+        begins = np.ones(len(breaks), bool)
+        begins[1:] = breaks[1:] != breaks[:-1]
+        begins[words.first[:-1][words.counts > 0]] = True
+        part = [words.hashes + np.uint64(seed), begins]
         # The byte after the last word may be beyond the texts.
-        yield Shard(np.append(data, 32).astype(np.uint8), words.starts, words.ends, words.hashes + np.uint64(seed), pieces)
-
-
-def _joined(parts: list[Shard]) -> Shard:
-    base = np.cumsum([0, *(len(part.data) for part in parts)])
-    # Pieces of a text are fewer than its bytes, and its rows too.
-    return Shard(np.concatenate([part.data for part in parts]),
-                 np.concatenate([part.starts + k for part, k in zip(parts, base)]),
-                 np.concatenate([part.ends + k for part, k in zip(parts, base)]),
-                 np.concatenate([part.hashes for part in parts]),
-                 np.concatenate([part.pieces + 2 * k for part, k in zip(parts, base)]))
-
-
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Shard]]:
-    """Yield (language, its words in all texts, shard) for about SHARD_WORDS words at a time."""
-    parts: dict[str, list[Shard]] = defaultdict(list)
+        yield [*part, words.starts, words.ends, np.append(data, np.uint8(32))] if with_text else part
+
+
+def _joined(parts: list[list[np.ndarray]]) -> Shard:
+    """One shard of all parts, which are let go of field by field."""
+    fields = [list(field) for field in zip(*parts)]
+    parts.clear()
+    if len(fields) > 2:
+        base = np.cumsum([0, *map(len, fields[4][:-1])])
+        for field in fields[2:4]:
+            field[:] = [(places + start).astype(np.uint32) for places, start in zip(field, base)]
+    out = []
+    for field in fields:
+        out.append(np.concatenate(field))
+        field.clear()
+    return Shard(*out, *[np.zeros(0, np.uint32)] * (5 - len(out)))
+
+
+def shards(batches: Iterator[pa.RecordBatch], most: int, with_text: bool) -> Iterator[tuple[str, int, Shard]]:
+    """Yield (language, its words in all texts, shard) for about ``most`` words at a time."""
+    parts: dict[str, list[list[np.ndarray]]] = defaultdict(list)
     totals: dict[str, int] = {}
-    held = 0
+    words = size = 0
     for batch in batches:
         for language, rows in _by_language(batch):
             totals[language] = rows.column("total")[0].as_py()
-            for part in _parts(rows, zlib.crc32(language.encode())):
+            for part in _parts(rows, zlib.crc32(language.encode()), with_text):
                 parts[language].append(part)
-                held += len(part.starts)
-                if held >= SHARD_WORDS:
+                words, size = words + len(part[0]), size + len(part[-1])
+                if words >= most or size >= SHARD_BYTES:
                     yield from ((name, totals[name], _joined(parts.pop(name))) for name in list(parts))
-                    held = 0
+                    words = size = 0
     yield from ((name, totals[name], _joined(parts.pop(name))) for name in list(parts))
 
 
@@ -170,10 +185,10 @@ def mined(texts: DataFrame, least: int) -> DataFrame:
     that allowance for each shard.
     """
     def mine(batches):
-        for language, total, shard in shards(batches):
-            if not len(shard.starts):
+        for language, total, shard in shards(batches, SHARD_WORDS, False):
+            if not len(shard.hashes):
                 continue
-            share = -(-least * len(shard.starts) // total)
+            share = -(-least * len(shard.hashes) // total)
             yield from _batches(["lang", "hash", "gain"], pa.array([language]), pa.array([None], pa.int64()),
                                 pa.array([share - 1]))
             for _, hashes, _, counts in shard.windows(lambda hashes, counts: counts >= share):
@@ -206,7 +221,7 @@ def counted(spark: SparkSession, texts: DataFrame, bitmap: np.ndarray, least: in
         return (shared.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
 
     def count(batches):
-        for language, _, shard in shards(batches):
+        for language, _, shard in shards(batches, COUNTED_WORDS, True):
             for size, hashes, at, counts in shard.windows(known):
                 for start in range(0, len(at), _BATCH):
                     part = at[start:start + _BATCH]

@@ -55,6 +55,7 @@ def texts(seed):
 @pytest.mark.parametrize(("seed", "words", "least"), [(1, 400, 12), (2, 6_000_000, 5), (3, 50, 12)])
 def test_matches_plain_counts(spark, monkeypatch, seed, words, least):
     monkeypatch.setattr(phrases, "SHARD_WORDS", words)
+    monkeypatch.setattr(phrases, "COUNTED_WORDS", words // 2)
     rows = texts(seed)
     table = spark.createDataFrame([(t, lang, "x", 1, 1, 1) for t, lang in rows], SCHEMA).repartition(7)
     got = phrases.collocations(spark, table, least)
