@@ -38,6 +38,7 @@ MOST = 2000
 SHARD_WORDS = 6_000_000
 COUNTED_WORDS = 2_000_000  # words that are counted at once; their text is kept too
 SHARD_BYTES = 1 << 28
+HELD_PHRASES = 1_000_000  # a task adds up the counts of so many phrases before it passes them on
 BITMAP_BITS = 27
 _BATCH = 1 << 16
 _RANKED_PARTS = 64
@@ -212,6 +213,15 @@ def _bitmap(found: DataFrame, least: int) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    """One row for each phrase, with the sum of its counts."""
+    table = pa.concat_tables(parts)
+    _, first, which = np.unique(table["hash"].to_numpy(), return_index=True, return_inverse=True)
+    counts = np.zeros(len(first), np.int64)
+    np.add.at(counts, which, table["a"].to_numpy())
+    return table.take(pa.array(first)).set_column(3, "a", pa.array(counts)).combine_chunks()
+
+
 def counted(spark: SparkSession, texts: DataFrame, bitmap: np.ndarray, least: int) -> DataFrame:
     """(lang, phrase, size, a) of all phrases that occur at least ``least`` times."""
     shared = spark.sparkContext.broadcast(bitmap)
@@ -221,13 +231,25 @@ def counted(spark: SparkSession, texts: DataFrame, bitmap: np.ndarray, least: in
         return (shared.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
 
     def count(batches):
+        held: list[pa.Table] = []
+        rows = 0
         for language, _, shard in shards(batches, COUNTED_WORDS, True):
             for size, hashes, at, counts in shard.windows(known):
                 for start in range(0, len(at), _BATCH):
-                    part = at[start:start + _BATCH]
-                    yield from _batches(["lang", "phrase", "size", "a"], _same(language, len(part), pa.string()),
-                                        shard.phrases(part, size).cast(pa.string()), _same(size, len(part), pa.int32()),
-                                        pa.array(counts[start:start + _BATCH]))
+                    part = slice(start, start + _BATCH)
+                    found = shard.phrases(at[part], size).cast(pa.string())
+                    held.append(pa.table({
+                        "lang": _same(language, len(found), pa.string()), "phrase": found,
+                        "size": _same(size, len(found), pa.int32()), "a": counts[part], "hash": hashes[part]}))
+                    rows += len(found)
+            if rows > HELD_PHRASES:
+                held = [_summed(held)]
+                rows = len(held[0])
+                if rows > HELD_PHRASES // 2:
+                    yield from held.pop().drop_columns("hash").to_batches(_BATCH)
+                    rows = 0
+        if held:
+            yield from _summed(held).drop_columns("hash").to_batches(_BATCH)
 
     rows = texts.mapInArrow(count, "lang string, phrase string, size int, a long")
     return rows.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
@@ -237,11 +259,12 @@ def frequent_phrases(spark: SparkSession, texts: DataFrame, stages: Stages, leas
     """All phrases of up to five words with ``least`` occurrences, and the number of words of each language."""
     totals = stages.keep("totals", word_totals(texts))
     words = totals.agg(F.sum("total")).first()[0] or 0
+    texts = texts.join(totals, "lang").select("lang", "text", "total")
+    cores = spark.sparkContext.defaultParallelism
     # Few large shards leave fewer phrases to count than many small ones.
-    tasks = max(-(-words // SHARD_WORDS), spark.sparkContext.defaultParallelism)
-    dealt = texts.join(totals, "lang").select("lang", "text", "total").coalesce(tasks)
-    bitmap = _bitmap(stages.keep("mined", mined(dealt, least)), least)
-    return stages.keep("phrases", counted(spark, dealt, bitmap, least)), totals
+    bitmap = _bitmap(stages.keep("mined", mined(texts.coalesce(max(-(-words // SHARD_WORDS), cores)), least)), least)
+    # Every task reports nearly all frequent phrases, so more tasks than the cores need only repeat them.
+    return stages.keep("phrases", counted(spark, texts.coalesce(2 * cores), bitmap, least)), totals
 
 
 def scored(phrases: DataFrame, totals: DataFrame) -> DataFrame:

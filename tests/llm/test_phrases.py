@@ -56,6 +56,7 @@ def texts(seed):
 def test_matches_plain_counts(spark, monkeypatch, seed, words, least):
     monkeypatch.setattr(phrases, "SHARD_WORDS", words)
     monkeypatch.setattr(phrases, "COUNTED_WORDS", words // 2)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", words // 4)
     rows = texts(seed)
     table = spark.createDataFrame([(t, lang, "x", 1, 1, 1) for t, lang in rows], SCHEMA).repartition(7)
     got = phrases.collocations(spark, table, least)
