@@ -35,10 +35,10 @@ from tenantscope.sources.tables import read_parquet_table
 LEAST = 100
 LONGEST = 5
 MOST = 2000
-SHARD_WORDS = 6_000_000
+SHARD_WORDS = 5_000_000
 COUNTED_WORDS = 2_000_000  # words that are counted at once; their text is kept too
 SHARD_BYTES = 1 << 28
-HELD_PHRASES = 1_000_000  # a task adds up the counts of so many phrases before it passes them on
+HELD_PHRASES = 600_000  # a task adds up the counts of so many phrases before it passes them on
 BITMAP_BITS = 27
 _BATCH = 1 << 16
 _RANKED_PARTS = 64
@@ -68,12 +68,16 @@ class Shard:
         words = text_arrays.Words(self.starts, self.ends, self.hashes, np.array([0, len(self.hashes)]))
         at = np.arange(len(self.hashes))
         for size in range(1, LONGEST + 1):
-            hashes, first, which, counts = np.unique(
-                words.window_hashes(at, size), return_index=True, return_inverse=True, return_counts=True)
+            hashes = words.window_hashes(at, size)
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            first = np.flatnonzero(np.concatenate(([len(hashes) > 0], hashes[1:] != hashes[:-1])))
+            counts = np.diff(first, append=len(hashes))
+            hashes = hashes[first]
             passed = found(hashes, counts)
-            yield size, hashes[passed], at[first[passed]], counts[passed]
-            at = at[passed[which]]
-            del hashes, first, which, counts
+            yield size, hashes[passed], at[order[first[passed]]], counts[passed]
+            at = at[np.sort(order[np.repeat(passed, counts)])]
+            del hashes, order, first, counts
             # A longer phrase needs two neighbouring ones of this size. Those of several words overlap, so only
             # single words can be in different pieces.
             at = at[:-1][at[1:] == at[:-1] + 1]
@@ -245,7 +249,7 @@ def counted(spark: SparkSession, texts: DataFrame, bitmap: np.ndarray, least: in
             if rows > HELD_PHRASES:
                 held = [_summed(held)]
                 rows = len(held[0])
-                if rows > HELD_PHRASES // 2:
+                if rows > HELD_PHRASES * 3 // 4:
                     yield from held.pop().drop_columns("hash").to_batches(_BATCH)
                     rows = 0
         if held:
