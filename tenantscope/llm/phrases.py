@@ -35,12 +35,15 @@ from tenantscope.sources.tables import read_parquet_table
 LEAST = 100
 LONGEST = 5
 MOST = 2000
-SHARD_WORDS = 5_000_000
+SHARD_WORDS = 12_000_000
 COUNTED_WORDS = 2_000_000  # words that are counted at once; their text is kept too
 SHARD_BYTES = 1 << 28
 HELD_PHRASES = 600_000  # a task adds up the counts of so many phrases before it passes them on
 BITMAP_BITS = 27
 _BATCH = 1 << 16
+_BLOCK = 1 << 18
+_PARTS = 8
+_ROWS = 1 << 10
 _RANKED_PARTS = 64
 
 # Phrases never cross these bytes.
@@ -63,21 +66,28 @@ class Shard:
     def windows(self, found) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Yield (size, hashes, first places, counts) of the phrases of each size that ``found`` lets pass.
 
-        ``found`` takes different hashes and their counts. Only phrases whose parts have passed are tried.
+        ``found`` takes different hashes and their counts. Only phrases whose parts have passed are tried. The
+        phrases of a size come in several parts, by their hashes.
         """
         words = text_arrays.Words(self.starts, self.ends, self.hashes, np.array([0, len(self.hashes)]))
         at = np.arange(len(self.hashes))
         for size in range(1, LONGEST + 1):
-            hashes = words.window_hashes(at, size)
-            order = np.argsort(hashes)
-            hashes = hashes[order]
-            first = np.flatnonzero(np.concatenate(([len(hashes) > 0], hashes[1:] != hashes[:-1])))
-            counts = np.diff(first, append=len(hashes))
-            hashes = hashes[first]
-            passed = found(hashes, counts)
-            yield size, hashes[passed], at[order[first[passed]]], counts[passed]
-            at = at[np.sort(order[np.repeat(passed, counts)])]
-            del hashes, order, first, counts
+            every = np.empty(len(at), np.uint64)
+            for start in range(0, len(at), _BLOCK):
+                every[start:start + _BLOCK] = words.window_hashes(at[start:start + _BLOCK], size)
+            alive = np.zeros(len(at), bool)
+            for part in range(_PARTS):
+                inside = np.flatnonzero(every % np.uint64(_PARTS) == part)
+                hashes = every[inside]
+                order = np.argsort(hashes)
+                hashes, inside = hashes[order], inside[order]
+                first = np.flatnonzero(np.concatenate(([len(hashes) > 0], hashes[1:] != hashes[:-1])))
+                counts = np.diff(first, append=len(hashes))
+                hashes = hashes[first]
+                passed = found(hashes, counts)
+                alive[inside[np.repeat(passed, counts)]] = True
+                yield size, hashes[passed], at[inside[first[passed]]], counts[passed]
+            at = at[alive]
             # A longer phrase needs two neighbouring ones of this size. Those of several words overlap, so only
             # single words can be in different pieces.
             at = at[:-1][at[1:] == at[:-1] + 1]
@@ -100,13 +110,15 @@ class Shard:
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """The rows of a batch, one language at a time."""
-    languages = batch.column("lang").dictionary_encode()
-    codes = languages.indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    borders = np.searchsorted(codes[order], np.arange(len(languages.dictionary) + 1))
-    for k, language in enumerate(languages.dictionary.to_pylist()):
-        yield language, batch.take(pa.array(order[borders[k]:borders[k + 1]]))
+    """The rows of a batch, some of one language at a time."""
+    for start in range(0, batch.num_rows, _ROWS):
+        part = batch.slice(start, _ROWS)
+        languages = part.column("lang").dictionary_encode()
+        codes = languages.indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        borders = np.searchsorted(codes[order], np.arange(len(languages.dictionary) + 1))
+        for k, language in enumerate(languages.dictionary.to_pylist()):
+            yield language, part.take(pa.array(order[borders[k]:borders[k + 1]]))
 
 
 def _parts(batch: pa.RecordBatch, seed: int, with_text: bool) -> Iterator[list[np.ndarray]]:
