@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -31,6 +32,7 @@ from tenantscope.llm.pretokens import PieceCache
 from tenantscope.sources.tables import read_parquet_table
 
 VOCABULARY = "byte_bpe_50k.json"
+MAX_PAIRS = 300_000  # pairs of tokens that are remembered
 _NEVER = 1 << 60
 
 
@@ -46,18 +48,48 @@ def _byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(rest)}
 
 
-class BytePairs:
+def _vocabulary(model: dict) -> tuple[dict[str, int], dict[bytes, int], Callable[[str], str]]:
+    """Ids of the tokens, written as Latin-1 strings, and of the special ones, and what writes a token so."""
+    letters = _byte_letters()
+    spell = lambda token: "".join(chr(letters[c]) for c in token)
+    ids = {spell(token): k for token, k in model["model"]["vocab"].items() if all(c in letters for c in token)}
+    special = {x["content"].encode(): x["id"] for x in model["added_tokens"]}
+    for text in special:
+        ids.pop(text.decode("latin-1"), None)
+    return ids, special, spell
+
+
+class TokenTexts:
+    """The bytes of all tokens end to end, with a table of offsets by id."""
+
+    def __init__(self, ids: dict[str, int], special: dict[bytes, int]):
+        spelled = {token: text.encode("latin-1") for text, token in ids.items()}
+        spelled |= {token: text for text, token in special.items()}
+        table = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
+        self._offsets = np.concatenate(([0], np.cumsum([len(x) for x in table])))
+        self._bytes = np.frombuffer(b"".join(table), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids end to end, and the n + 1 offsets into them. Unknown ids have no bytes."""
+        ids = np.where((ids >= 0) & (ids < len(self._offsets) - 1), ids, -1)
+        lengths = np.where(ids >= 0, self._offsets[ids + 1] - self._offsets[ids], 0)
+        total = np.concatenate(([0], np.cumsum(lengths)))
+        return self._bytes[np.repeat(self._offsets[ids] - total[:-1], lengths) + np.arange(total[-1])], total
+
+    def texts(self, ids: np.ndarray, borders: np.ndarray) -> list[str]:
+        """The text between every two neighbouring ``borders``; bytes that are no UTF-8 become U+FFFD."""
+        data, ends = self.decode(ids)
+        raw, ends = data.tobytes(), ends[borders].tolist()
+        return [raw[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+
+
+class BytePairs(TokenTexts):
     """A vocabulary with its merges; pieces are bytes written as Latin-1 strings."""
 
     def __init__(self, definition: str):
         model = json.loads(definition)
-        letters = _byte_letters()
-        spell = lambda token: "".join(chr(letters[c]) for c in token)
-        ids = {spell(token): k for token, k in model["model"]["vocab"].items()
-               if all(c in letters for c in token)}
-        self.special = {x["content"].encode(): x["id"] for x in model["added_tokens"]}
-        for text in self.special:
-            ids.pop(text.decode("latin-1"), None)
+        ids, self.special, spell = _vocabulary(model)
+        super().__init__(ids, self.special)
         self._made: dict[tuple[int, int], int] = {}  # rank of the merge of two tokens
         self._parts: dict[int, tuple[int, int, int]] = {}  # how a token came about: rank, left, right
         for rank, (left, right) in enumerate(model["model"]["merges"]):
@@ -70,13 +102,8 @@ class BytePairs:
             self._automaton.add_word(text, (len(text), token))
         self._automaton.make_automaton()
         self._ids = ids
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._edges: tuple[dict[int, list], dict[int, list]] = ({}, {})
-        spelled = {token: text.encode("latin-1") for text, token in ids.items()}
-        spelled |= {token: text for text, token in self.special.items()}
-        table = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
-        self._offsets = np.concatenate(([0], np.cumsum([len(x) for x in table])))
-        self._bytes = np.frombuffer(b"".join(table), np.uint8)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that end at a boundary on the way to ``token``, and the rank at which each is merged on."""
@@ -95,7 +122,8 @@ class BytePairs:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging by rank keeps the boundary between two neighbouring tokens."""
-        known = self._fits.get((left, right))
+        pair = left << 32 | right
+        known = self._fits.get(pair)
         if known is None:
             ends, begins = self._edge(left, 1), self._edge(right, 0)
             i = j = 0
@@ -113,9 +141,9 @@ class BytePairs:
                     i += 1
                 else:
                     j += 1
-            if len(self._fits) > 1_000_000:
+            if len(self._fits) >= MAX_PAIRS:
                 self._fits.clear()
-            self._fits[left, right] = known
+            self._fits[pair] = known
         return known
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -154,13 +182,6 @@ class BytePairs:
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         return [np.array(self.encode_piece(piece.decode("latin-1")), np.int32).tobytes() for piece in pieces]
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids end to end, and the n + 1 offsets into them. Unknown ids have no bytes."""
-        ids = np.where((ids >= 0) & (ids < len(self._offsets) - 1), ids, -1)
-        lengths = np.where(ids >= 0, self._offsets[ids + 1] - self._offsets[ids], 0)
-        total = np.concatenate(([0], np.cumsum(lengths)))
-        return self._bytes[np.repeat(self._offsets[ids] - total[:-1], lengths) + np.arange(total[-1])], total
-
 
 @lru_cache(maxsize=2)
 def loaded_vocabulary(definition: str) -> tuple[BytePairs, PieceCache]:
@@ -169,6 +190,12 @@ def loaded_vocabulary(definition: str) -> tuple[BytePairs, PieceCache]:
     return pairs, PieceCache(pairs.encode_pieces, pairs.special)
 
 
+@lru_cache(maxsize=2)
+def _token_texts(definition: str) -> TokenTexts:
+    ids, special, _ = _vocabulary(json.loads(definition))
+    return TokenTexts(ids, special)
+
+
 def shared_vocabulary(spark: SparkSession, path: str | None):
     """The text of a vocabulary file, sent to the executors; its size is fixed."""
     with open(path or vocabulary_path(), encoding="utf-8") as file:
@@ -176,21 +203,27 @@ def shared_vocabulary(spark: SparkSession, path: str | None):
 
 
 def encode_texts(spark: SparkSession, texts: DataFrame, path: str | None = None, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
-    """(id, ids) of every text. Special tokens written out in a text become their ids."""
+                 text_column: str = "text", decoded: bool = False) -> DataFrame:
+    """(id, ids) of every text. Special tokens written out in a text become their ids.
+
+    With ``decoded``, a column of that name holds what the ids decode to. Both come from one pass, so a task
+    needs no second Python process with a vocabulary of its own.
+    """
     shared = shared_vocabulary(spark, path)
 
     def encode(batches):
-        _, pieces = loaded_vocabulary(shared.value)
+        pairs, pieces = loaded_vocabulary(shared.value)
         for batch in batches:
             for row, data, offsets in text_arrays.chunks(batch.column("text")):
                 ids, ends = pieces.encode(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(row, len(offsets) - 1),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))], names=["id", "ids"])
+                columns = {"id": batch.column("id").slice(row, len(offsets) - 1),
+                           "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))}
+                if decoded:
+                    columns["decoded"] = pa.array(pairs.texts(ids, ends), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     narrow = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {narrow.schema['id'].dataType.simpleString()}, ids array<int>"
+    schema = f"id {narrow.schema['id'].dataType.simpleString()}, ids array<int>" + ", decoded string" * decoded
     return narrow.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
@@ -201,14 +234,12 @@ def decode_tokens(spark: SparkSession, tokens: DataFrame, path: str | None = Non
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        pairs, _ = loaded_vocabulary(shared.value)
+        table = _token_texts(shared.value)
         out = []
         for start in range(0, len(lists), 500):
             part = lists.slice(start, 500)
             counts = pc.fill_null(pc.list_value_length(part), 0).to_numpy()
-            data, ends = pairs.decode(part.flatten().to_numpy(zero_copy_only=False))
-            raw, ends = data.tobytes(), ends[np.concatenate(([0], np.cumsum(counts)))].tolist()
-            out += [raw[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+            out += table.texts(part.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(counts))))
         return pa.array(out, pa.string())
 
     return tokens.withColumn(text_column, decode(ids_column))
@@ -216,8 +247,7 @@ def decode_tokens(spark: SparkSession, tokens: DataFrame, path: str | None = Non
 
 def token_digests(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, and digests of the ids and of the decoded text."""
-    tokens = encode_texts(spark, read_parquet_table(spark, source_dir, "documents"), path)
-    return decode_tokens(spark, tokens, path).select(
+    return encode_texts(spark, read_parquet_table(spark, source_dir, "documents"), path, decoded=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -23,8 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenantscope.llm import text_arrays
+from tenantscope.llm.staging import Stages
 from tenantscope.sources.tables import read_parquet_table
 
 WINDOW = 10
@@ -171,35 +173,59 @@ def hit_words(spans) -> F.Column:
         F.greatest(done["end"], span["end_word"]).alias("end")))["total"]
 
 
+def _without(text: str, spans: list[dict]) -> str:
+    """A text with the bytes of all spans cut out, which may overlap, and a line break in their place."""
+    raw, done, kept = text.encode(), 0, []
+    for start, end in sorted((span["start_byte"], span["end_byte"]) for span in spans):
+        if start > done or not kept:
+            kept.append(raw[done:start])
+        done = max(done, end)
+    return b"\n".join([*kept, raw[done:]]).decode()
+
+
 def remove_passages(spark: SparkSession, texts: DataFrame, items: DataFrame, text_column: str = "text",
                     size: int = WINDOW, max_windows: int = MAX_WINDOWS) -> DataFrame:
     """The same rows and columns with every benchmark passage cut out of the text.
 
-    A line break is left where a passage was. Texts without a hit stay as they are.
+    A line break is left where a passage was. Texts without a hit stay as they are. All passages are found in the
+    original text, so the result does not depend on the size of the blocks that a large benchmark comes in.
     """
-    for passages in passage_blocks(items, size=size, max_windows=max_windows):
+    spans_column = "_" * (1 + max(map(len, texts.columns))) + "spans"  # no other column has this name
+    span = pa.struct([("start_byte", pa.int64()), ("end_byte", pa.int64())])
+    columns, stages = texts.columns, None
+    blocks = passage_blocks(items, size=size, max_windows=max_windows)
+    passages, number = next(blocks), 0
+    while passages is not None:
+        following = next(blocks, None)
         shared = spark.sparkContext.broadcast(passages)
 
-        def cut(batches, shared=shared):
+        def mark(batches, shared=shared, last=following is None):
             for batch in batches:
                 place = batch.schema.get_field_index(text_column)
                 texts = batch.column(place)
-                changed = {}
-                for row, (_, spans, _) in enumerate(_scan(texts, shared.value)):
-                    if spans:
-                        text, done, kept = texts[row].as_py().encode(), 0, []
-                        for span in spans:
-                            kept.append(text[done:span["start_byte"]])
-                            done = span["end_byte"]
-                        changed[row] = b"\n".join([*kept, text[done:]]).decode()
-                if changed:
-                    whole = texts.to_pylist()
-                    for row, text in changed.items():
-                        whole[row] = text
+                known = batch.schema.get_field_index(spans_column)
+                spans = batch.column(known).to_pylist() if known >= 0 else [[] for _ in range(len(texts))]
+                for row, (_, found, _) in enumerate(_scan(texts, shared.value)):
+                    spans[row] += [{name: one[name] for name in ("start_byte", "end_byte")} for one in found]
+                if known >= 0:
+                    batch = batch.drop_columns([spans_column])
+                if not last:
+                    batch = batch.append_column(spans_column, pa.array(spans, pa.list_(span)))
+                elif any(spans):
+                    whole = [_without(text.as_py(), found) if found else text.as_py() for text, found in zip(texts, spans)]
                     batch = batch.set_column(place, batch.schema.field(place), pa.array(whole, texts.type))
                 yield batch
 
-        texts = texts.mapInArrow(cut, texts.schema)
+        fields = texts.select(*columns).schema.fields
+        if following is not None:
+            fields += StructType.fromDDL(f"{spans_column} array<struct<start_byte: bigint, end_byte: bigint>>").fields
+        texts = texts.mapInArrow(mark, StructType(fields))
+        if following is not None:
+            # Written, so that the next block's set can take this one's place in memory.
+            stages = stages or Stages(spark, "passages")
+            texts = stages.keep(f"marked-{number}", texts)
+            shared.unpersist()
+        passages, number = following, number + 1
     return texts
 
 

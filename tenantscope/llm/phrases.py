@@ -154,13 +154,20 @@ def shards(batches: Iterator[pa.RecordBatch], most: int, with_text: bool) -> Ite
     """Yield (language, its words in all texts, shard) for about ``most`` words at a time."""
     parts: dict[str, list[list[np.ndarray]]] = defaultdict(list)
     totals: dict[str, int] = {}
+    # Many small arrays that live long would keep freed memory from being used again.
+    room = [] if with_text else [np.empty(most, np.uint64), np.empty(most, bool)]
     words = size = 0
     for batch in batches:
         for language, rows in _by_language(batch):
             totals[language] = rows.column("total")[0].as_py()
             for part in _parts(rows, zlib.crc32(language.encode()), with_text):
+                end = words + len(part[0])
+                if room and end <= most:
+                    for k, space in enumerate(room):
+                        space[words:end] = part[k]
+                        part[k] = space[words:end]
                 parts[language].append(part)
-                words, size = words + len(part[0]), size + len(part[-1])
+                words, size = end, size + len(part[-1])
                 if words >= most or size >= SHARD_BYTES:
                     yield from ((name, totals[name], _joined(parts.pop(name))) for name in list(parts))
                     words = size = 0

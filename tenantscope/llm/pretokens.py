@@ -13,12 +13,14 @@ from collections.abc import Callable, Iterable
 from functools import cache
 
 import numpy as np
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tenantscope.llm.text_arrays import span_hashes
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
-MAX_CACHED = 300_000
+CACHE_BYTES = 24 << 20
+_ENTRY_BYTES = 200  # what a remembered piece takes besides its text and ids
 # What may follow an apostrophe that begins a piece.
 _SHORT_ENDINGS = "stmd"
 _LONG_ENDINGS = ("re", "ve", "ll")
@@ -26,11 +28,16 @@ _LONG_ENDINGS = ("re", "ve", "ll")
 
 @cache
 def _classes() -> np.ndarray:
-    """The class of every code point."""
+    """The class of every code point, by the tokenizers library's own Unicode tables."""
+    # Characters end with the third plane; those beyond are marks, for private use or not assigned.
+    places = np.array([*range(0xD800), *range(0xE000, 0x40000)])
+    points = "".join(map(chr, places))
     table = np.full(0x110000, _OTHER, np.uint8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((_SPACE, r"\p{White_Space}"), (_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
-        table[[ord(c) for c in regex.findall(pattern, points)]] = kind
+    for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        inside = np.ones(len(points), bool)
+        for _, (start, end) in Split(Regex(pattern), "removed").pre_tokenize_str(points):
+            inside[start:end] = False
+        table[places[inside]] = kind
     return table
 
 
@@ -90,10 +97,16 @@ class PieceCache:
         self._special = {text: np.array([token], np.int32).tobytes() for text, token in special.items()}
         self._new: dict[bytes, bytes] = {}
         self._old: dict[bytes, bytes] = {}
+        self._size = 0
+
+    def _remember(self, piece: bytes, ids: bytes) -> None:
+        """Keep a piece; when the newer half of the cache is full, the older half goes."""
+        if self._size > CACHE_BYTES:
+            self._old, self._new, self._size = self._new, {}, 0
+        self._new[piece] = ids
+        self._size += len(piece) + len(ids) + _ENTRY_BYTES
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._new) > MAX_CACHED:
-            self._old, self._new = self._new, {}
         found = {}
         missing = []
         for piece in pieces:
@@ -103,10 +116,12 @@ class PieceCache:
                 if ids is None:
                     missing.append(piece)
                     continue
-                self._new[piece] = ids
+                self._remember(piece, ids)
             found[piece] = ids
         fresh = dict(zip(missing, self._encode(missing)))
-        self._new.update((piece, ids) for piece, ids in fresh.items() if len(piece) < 64)
+        for piece, ids in fresh.items():
+            if len(piece) < 64:
+                self._remember(piece, ids)
         found |= fresh
         return [found[piece] for piece in pieces]
 

@@ -56,6 +56,32 @@ def test_ids_and_texts_match_the_library(spark, library):
         assert row["decoded"] == library.decode(want, skip_special_tokens=False) == text
 
 
+def test_every_character_before_an_apostrophe(library):
+    """Which characters are letters decides whether an ending such as 's stands apart."""
+    with open(byte_pairs.vocabulary_path(), encoding="utf-8") as file:
+        _, pieces = byte_pairs.loaded_vocabulary(file.read())
+    texts = [f"{chr(k)}'s" for k in [*range(1, 0xD800), *range(0xE000, 0x32400), *range(0xE0000, 0xE0200), 0x10FFFD]]
+    want = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    for row, data, offsets in text_arrays.chunks(pa.array(texts)):
+        ids, ends = pieces.encode(data, offsets)
+        for k, (a, b) in enumerate(zip(ends, ends[1:])):
+            assert ids[a:b].tolist() == want[row + k], repr(texts[row + k])
+
+
+def test_caches_stop_growing(monkeypatch):
+    """New pieces, made up at random, replace older ones."""
+    monkeypatch.setattr(pretokens, "CACHE_BYTES", 100_000)
+    monkeypatch.setattr(byte_pairs, "MAX_PAIRS", 500)
+    with open(byte_pairs.vocabulary_path(), encoding="utf-8") as file:
+        pairs = byte_pairs.BytePairs(file.read())
+    pieces, rng, sizes = pretokens.PieceCache(pairs.encode_pieces, pairs.special), random.Random(1), []
+    for _ in range(12):
+        text = " ".join("".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(2000)).encode()
+        pieces.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        sizes.append(len(pieces._new) + len(pieces._old))
+    assert max(sizes) < 1000 and len(pairs._fits) <= 500
+
+
 def test_documents_match_the_library(spark, library):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     got = {r["doc_id"]: r for r in byte_pairs.token_digests(spark, source).collect()}

@@ -59,11 +59,24 @@ def test_hits_match_a_word_by_word_search(spark, made, limit):
     assert got == {d: brute(t, items) for d, t in docs}
 
 
-def test_removed_passages_are_gone_and_clean_texts_stay(spark, made):
+def test_overlapping_passages_go_whatever_the_blocks(spark):
+    """Two items share words; each must be found in the text as it was before the other was cut out."""
+    word = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    items = spark.createDataFrame([(1, word(0, 12)), (2, word(8, 20))], "item_id long, text string").coalesce(1)
+    docs = spark.createDataFrame([(1, f"start {word(0, 20)} end", None), (2, None, "x"), (3, "", "y")],
+                                 "doc_id long, text string, spans string")
+    for limit in (2_000_000, 12):
+        cut = deco.remove_passages(spark, docs, items, max_windows=limit)
+        assert cut.schema == docs.schema
+        assert sorted(map(tuple, cut.collect())) == [(1, "start \n end", None), (2, None, "x"), (3, "", "y")]
+
+
+@pytest.mark.parametrize("limit", [2_000_000, 30])
+def test_removed_passages_are_gone_and_clean_texts_stay(spark, made, limit):
     docs, items = made
     table = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    cut = {r[0]: r[1] for r in deco.remove_passages(spark, table, bench).collect()}
+    cut = {r[0]: r[1] for r in deco.remove_passages(spark, table, bench, max_windows=limit).collect()}
     assert len(cut) == len(docs)
     for d, text in docs:
         n, hit, _ = brute(text, items)
