@@ -11,6 +11,10 @@ replacement in one plan.
 
 A job that builds on the current version says which one (``base``). If another job
 has published since, ``PublishConflict`` is raised and the job merges again.
+
+A job that adds little to a large table may ``append`` its rows instead. They become a
+version too, but only they are written: readers take the last whole version and the
+rows appended since. The catalog name moves with the next whole version.
 """
 
 from __future__ import annotations
@@ -43,18 +47,43 @@ class PublishConflict(RuntimeError):
     """Another job has published the table since this one read it."""
 
 
-def current_version(spark: SparkSession, table: VersionedTable) -> tuple[int, str | None]:
-    """Number and data location of the version published last; (0, None) when there is none."""
+@dataclass(frozen=True)
+class Published:
+    """The version published last: its number, the last whole version's location and what was appended since."""
+
+    number: int = 0
+    location: str | None = None
+    appended: tuple[str, ...] = ()
+
+
+# Marks a location as rows that were appended.
+_APPENDED = "+\t"
+
+
+def published(spark: SparkSession, table: VersionedTable) -> Published:
+    """What readers of the table see now."""
     try:
         markers = spark.read.text(table.marker_path("*"))
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return 0, None
+            return Published()
         raise
     # Each marker holds "<number>\t<location>".
     parts = F.split("value", "\t", 2)
-    latest = markers.agg(F.max(F.struct(parts[0].cast("long").alias("number"), parts[1].alias("location"))).alias("v")).first()["v"]
-    return (0, None) if latest is None else (latest["number"], latest["location"])
+    entry, partial = F.struct(parts[0].cast("long").alias("number"), parts[1].alias("location")), parts[1].startswith(_APPENDED)
+    found = markers.agg(F.max(F.when(~partial, entry)).alias("whole"), F.max(entry["number"]).alias("number"),
+                        F.array_sort(F.collect_list(F.when(partial, entry))).alias("appended")).first()
+    if found["number"] is None:
+        return Published()
+    since, location = found["whole"] or (0, None)
+    return Published(found["number"], location, tuple(
+        x["location"].removeprefix(_APPENDED) for x in found["appended"] if x["number"] > since))
+
+
+def current_version(spark: SparkSession, table: VersionedTable) -> tuple[int, str | None]:
+    """Number of the version published last and location of the last whole one; (0, None) when there is none."""
+    found = published(spark, table)
+    return found.number, found.location
 
 
 def read_current(spark: SparkSession, table: VersionedTable, schema: StructType | None = None) -> DataFrame | None:
@@ -83,6 +112,22 @@ def _mark_published(spark: SparkSession, table: VersionedTable, number: int, loc
         raise PublishConflict(f"version {number} of {table.root} exists") from error
 
 
+def append(spark: SparkSession, rows: DataFrame, table: VersionedTable) -> Published | None:
+    """Add ``rows`` to what readers see and write nothing else; None if there are none."""
+    location = table.version_path(uuid.uuid4().hex)
+    observed, observation = counted(rows, "append")
+    observed.write.mode("errorifexists").format(table.fmt).save(location)
+    if observation.get["rows"] == 0:
+        return None
+    while True:
+        now = published(spark, table)
+        try:
+            _mark_published(spark, table, now.number + 1, f"{_APPENDED}{location}")
+        except PublishConflict:
+            continue  # another job was faster; the rows hold whatever it published
+        return Published(now.number + 1, now.location, (*now.appended, location))
+
+
 def counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, Observation]:
     """``rows`` with a row count observed by whatever action later runs over them."""
     observation = Observation(f"{label}_{uuid.uuid4().hex}")
