@@ -7,10 +7,29 @@ and an explicit JSON ``null`` (a variant null), which several rules depend on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting while a plan is built that depends on it."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def repeated_keys_allowed(spark: SparkSession):
+    """JSON may repeat a key; the last value counts. Spark fixes this when the columns of a plan are resolved."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json_text(col: Column) -> Column:
     """Parse JSON text; invalid text gives SQL NULL instead of an error."""
     return F.try_parse_json(col)

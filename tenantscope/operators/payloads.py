@@ -21,6 +21,7 @@ from tenantscope import schemas
 from tenantscope.functions import (
     as_array, first_nonempty, is_nonempty, is_object, lower_or, parse_json_text, vtext,
 )
+from tenantscope.functions.variant import repeated_keys_allowed
 
 FILE_COLUMNS = ["file_path", "scan_id", "mode", "landed_at"]
 PAYLOAD_KEY = ["file_path", "root_index"]
@@ -35,15 +36,9 @@ VARIANT_SIZE_LIMIT = 128 * 1024 * 1024
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """File columns plus ``doc``, the parsed body (NULL when the body is not valid JSON)."""
-    # JSON may repeat a key; the last value counts. Spark fixes this setting in the plan when the columns are resolved.
-    conf, key = files.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
-    before = conf.get(key)
-    conf.set(key, "true")
-    try:
+    with repeated_keys_allowed(files.sparkSession):
         return files.select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
                             F.octet_length("body").alias("body_bytes"))
-    finally:
-        conf.set(key, before)
 
 
 def _payload_structs(doc: Column) -> Column:

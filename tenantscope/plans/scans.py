@@ -204,38 +204,41 @@ def workspace_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archive_payloads(files: DataFrame, folder: str) -> None:
-    """Archive each payload of files with a scan id and mode, under ``mode=``/``scan_id=`` folders.
+    """Archive each payload of files with a scan id and mode as a JSON document of its own.
 
-    Each archived line holds the payload's origin and its JSON document,
-    sidecar included. Rows are spread by file as well as by scan, so a scan
-    fetched many times does not land in one task; a scan's folder may then
-    hold several files, which replay reads together.
+    Documents lie in ``documents/mode=/scan_id=/file=/root_index=`` folders and are the plain payloads, sidecar
+    included, so any reader of landed files can replay them. ``manifest`` names the landed file behind each
+    ``file`` and when it landed. Rows are dealt out by file, so a scan fetched many times is not one task.
     """
-    docs = (payloads.all_payloads(files.where(F.col("scan_id").isNotNull() & F.col("mode").isNotNull()))
-            .select("mode", "scan_id", "file_path", F.col("root_index").cast("int"),
-                    F.to_json(F.col("payload")).alias("document")))
-    docs.repartition("mode", "scan_id", "file_path").write.mode("errorifexists").partitionBy("mode", "scan_id").json(folder)
+    chosen = files.where(F.col("scan_id").isNotNull() & F.col("mode").isNotNull())
+    file = F.sha2("file_path", 256)
+    chosen.select(file.alias("file"), "file_path", "landed_at").write.mode("errorifexists").parquet(f"{folder}/manifest")
+    docs = payloads.all_payloads(chosen).select("mode", "scan_id", file.alias("file"), "root_index",
+                                                F.to_json(F.col("payload")).alias("document"))
+    docs.repartition("file").write.mode("errorifexists").partitionBy("mode", "scan_id", "file", "root_index").text(
+        f"{folder}/documents")
 
 
-ARCHIVE_SCHEMA = "file_path string, root_index int, document string, mode string, scan_id string"
+_ARCHIVED = "document string, mode string, scan_id string, file string, root_index int"
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay an archive written by :func:`archive_payloads`."""
-    return (spark.read.schema(ARCHIVE_SCHEMA).json(folder)
-            .select("mode", "scan_id", "file_path", "root_index", "document"))
+    """Payloads archived by :func:`archive_payloads`, each with the file that it landed in."""
+    docs = spark.read.schema(_ARCHIVED).option("wholetext", True).text(f"{folder}/documents")
+    return docs.join(spark.read.parquet(f"{folder}/manifest"), "file").select(
+        "mode", "scan_id", "file_path", "root_index", "document", "landed_at")
 
 
 def archive_as_files(archive: DataFrame) -> DataFrame:
     """Archived payloads in the landed-file shape, so every scan job can read them."""
-    return archive.select("file_path", "scan_id", "mode", F.lit(None).cast("timestamp").alias("landed_at"),
-                          F.length("document").cast("bigint").alias("size_bytes"), F.col("document").alias("body"))
+    return archive.select("file_path", "scan_id", "mode", "landed_at",
+                          F.octet_length("document").cast("bigint").alias("size_bytes"), F.col("document").alias("body"))
 
 
 def payload_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = f"{new_run_dir(spark, 'payload_archive')}/archive"
     archive_payloads(_files(spark, source_dir), folder)
-    return read_archive(spark, folder)
+    return read_archive(spark, folder).drop("landed_at")
 
 
 # ---------------------------------------------------------------- workspace-level views
@@ -270,8 +273,10 @@ def restrict_to_listed(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_scan_owners(accepted: DataFrame) -> DataFrame:
     """Per workspace id, owners from its element in the latest accepted full-scan payload."""
     full = payloads.workspace_elements(accepted.where(F.col("mode") == F.lit("full")))
-    latest = payloads.latest_elements(full.select(*payloads.FILE_COLUMNS, "root_index", "ws_index", "workspace_id", "ws"))
-    return payloads.with_owners(latest, "workspaceUserAccessRight").select("workspace_id", "owners")
+    # Owners are short texts: taken first, they spare the shuffle the workspaces' documents.
+    owned = payloads.with_owners(full, "workspaceUserAccessRight")
+    latest = payloads.latest_elements(owned.select("landed_at", "file_path", "root_index", "ws_index", "workspace_id", "owners"))
+    return latest.select("workspace_id", "owners")
 
 
 def build_sidecar_frame(listing: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -97,6 +97,13 @@ def read_current(spark: SparkSession, table: VersionedTable, schema: StructType
     return reader.load(location)
 
 
+def read_all(spark: SparkSession, table: VersionedTable) -> DataFrame | None:
+    """The last whole version and all rows appended since, or None when nothing was ever written."""
+    now = published(spark, table)
+    places = [*([now.location] if now.location else []), *now.appended]
+    return spark.read.format(table.fmt).load(places) if places else None
+
+
 def seed(spark: SparkSession, table: VersionedTable, location: str) -> None:
     """Make existing data the first version. The catalog name stays as it is until a job publishes."""
     _mark_published(spark, table, 1, location)

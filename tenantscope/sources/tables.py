@@ -25,22 +25,27 @@ def activity_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_parquet_table(spark, source_dir, "activity_log", schemas.ACTIVITY_LOG_SCHEMA)
 
 
-def scan_files(spark: SparkSession, source_dir: str, spread: bool = True) -> DataFrame:
-    """Landed scan files. Parsing them is bound by CPU, and a table may hold many bodies in one split.
+def _landed_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of landed files, dealt out by path if it comes in fewer splits than there are cores.
 
-    With ``spread``, rows are dealt out by file path first. Turn it off for a
-    table whose splits already outnumber the cluster's cores: it saves a shuffle.
+    Parsing is bound by CPU, and a small table may hold all files in one split. A table with enough splits is read
+    as it lies, so no file is shuffled.
     """
-    files = read_parquet_table(spark, source_dir, "scan_files", schemas.SCAN_FILES_SCHEMA)
-    return files.repartition("file_path") if spread else files
+    files = read_parquet_table(spark, source_dir, name, schemas.SCAN_FILES_SCHEMA)
+    splits = files.select("file_path").rdd.getNumPartitions()
+    return files.repartition("file_path") if splits < spark.sparkContext.defaultParallelism else files
+
+
+def scan_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed scan files."""
+    return _landed_files(spark, source_dir, "scan_files")
 
 
 def all_scan_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files of every round of scans; a path that landed in both rounds counts as its later file."""
-    later = read_parquet_table(spark, source_dir, "rescan_files", schemas.SCAN_FILES_SCHEMA)
-    earlier = read_parquet_table(spark, source_dir, "scan_files", schemas.SCAN_FILES_SCHEMA)
+    later, earlier = (_landed_files(spark, source_dir, name) for name in ("rescan_files", "scan_files"))
     other = earlier.join(later.select("file_path"), "file_path", "left_anti").select(*later.columns)
-    return later.unionByName(other).repartition("file_path")
+    return later.unionByName(other)
 
 
 def workspace_listing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantscope import schemas
+from tenantscope.functions.variant import setting
 from tenantscope.operators import payloads
 from tenantscope.plans import scans
 from tenantscope.sources import tables
+from tenantscope.sources.landed import read_landed_folder
 from tests import model
 from tests.conftest import data_dir
 
@@ -233,6 +235,19 @@ def test_payload_archive_replays_the_payloads(spark):
     assert got == expected
 
 
+def test_archive_replays_through_the_folder_reader(spark, scratch_dir):
+    """Documents of the archive are plain payloads; the scan id is made up to look like a number."""
+    body = '[{"workspaces": [{"id": "w1"}]}, 5, {"workspaces": [{"id": "w2"}]}]'
+    files = spark.createDataFrame([("a/b.json", "0012", "full", None, len(body), body)], schemas.SCAN_FILES_SCHEMA)
+    scans.archive_payloads(files, scratch_dir + "/archive")
+    replayed = read_landed_folder(spark, scratch_dir + "/archive/documents", pattern="*.txt")
+    rows = payloads.workspace_elements(payloads.accepted_payloads(replayed))
+    assert sorted((r.mode, r.scan_id, r.root_index, r.workspace_id) for r in rows.collect()) == [
+        ("full", "0012", None, "w1"), ("full", "0012", None, "w2")]
+    origin = {(r.file_path, r.root_index) for r in scans.read_archive(spark, scratch_dir + "/archive").collect()}
+    assert origin == {("a/b.json", 0), ("a/b.json", 2)}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_connection_drift_matches_model(spark, scale):
     seen = {}
@@ -258,3 +273,13 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     assert payloads.quarantine(files).count() == 0
     rows = payloads.workspace_elements(payloads.accepted_payloads(files)).select(F.try_variant_get("ws", "$.id", "string"))
     assert [r[0] for r in rows.collect()] == ["w1"]
+
+
+def test_a_table_with_enough_splits_is_not_shuffled(spark, scratch_dir):
+    rows = [(f"{k}.json", None, None, None, 2, "{}") for k in range(40)]
+    for parts in (1, 8):
+        spark.createDataFrame(rows, schemas.SCAN_FILES_SCHEMA).repartition(parts).write.option(
+            "parquet.block.size", 1024).parquet(f"{scratch_dir}/{parts}/scan_files.parquet")
+    with setting(spark, "spark.sql.files.openCostInBytes", str(64 << 20)):
+        plans = [tables.scan_files(spark, f"{scratch_dir}/{parts}")._jdf.queryExecution().toString() for parts in (1, 8)]
+    assert ["Exchange" in plan for plan in plans] == [True, False]

@@ -4,7 +4,10 @@ import json
 import os
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from tenantscope.functions import cutoff_text, lookback_cutoff
+from tenantscope.functions.variant import setting
 from tenantscope.operators import payloads
 from tenantscope.sources.activity import load_activity_log
 from tenantscope.sources.landed import read_landed_file, read_landed_folder, union_files
@@ -54,6 +57,17 @@ def test_listing_responses_in_three_shapes(spark, scratch_dir):
     assert [r.workspace_id for r in read_listing_json(spark, folder, top=2).collect()] == ["w1", "w2"]
 
 
+def test_listing_times_are_utc_and_keys_may_repeat(spark, scratch_dir):
+    """A made-up response with a time without a zone, one with an offset and a repeated key."""
+    write(os.path.join(scratch_dir, "l", "a.json"), '''[{"id": "x", "id": "w1", "modifiedDateTime": "2025-12-01T10:00:00"},
+        {"id": "w2", "modifiedDateTime": "2025-12-01T12:00:00.5+02:00"}, {"id": "w3", "modifiedDateTime": "soon"}]''')
+    with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+        rows = read_listing_json(spark, os.path.join(scratch_dir, "l")).select(
+            "workspace_id", F.unix_millis("modified_at")).collect()
+    noon = int(datetime(2025, 12, 1, 10, tzinfo=timezone.utc).timestamp() * 1000)
+    assert {tuple(r) for r in rows} == {("w1", noon), ("w2", noon + 500), ("w3", None)}
+
+
 def test_activity_log_reads_json_lines(spark, scratch_dir):
     path = os.path.join(scratch_dir, "log.json")
     # Made-up log lines for the test.
