@@ -119,7 +119,8 @@ def find_secrets(spark: SparkSession, versions: DataFrame, ledger: str, path_col
     wanted = lambda x: F.array_contains(current, F.concat_ws("@", x["kind"], x["version"]))
     findings = read_ledger(spark, ledger).where(F.size("found") > 0).select(
         "blob", F.filter("found", wanted).alias("found")).groupBy("blob").agg(
-        F.flatten(F.collect_set("found")).alias("found"))
+        # Two scans of a blob at once may both have reported a finding.
+        F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
     placed = F.transform("found", lambda x: F.struct(
         x["start"].alias("start"), F.array_position(kinds, x["kind"]).alias("rank"), x["end"].alias("end"),
         x["kind"].alias("kind")))
@@ -139,8 +140,10 @@ def span_text(spans: Column) -> Column:
 def redact_secrets(spark: SparkSession, texts: DataFrame, ledger: str, id_column: str = "doc_id",
                    text_column: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """The same rows and columns with a marker in place of every secret; ids must be unique."""
+    free = "_" * (1 + max(map(len, texts.columns)))  # no other column begins so
+    owner, spans = f"{free}id", f"{free}spans"
     found = find_secrets(spark, texts, ledger, (id_column,), text_column, rules).where(F.size("found") > 0)
-    found = found.select(F.col(id_column).alias("_secret_of"), F.col("found").alias("_secrets"))
+    found = found.select(F.col(id_column).alias(owner), F.col("found").alias(spans))
     text = F.col(text_column)
 
     def step(done: Column, span: Column) -> Column:
@@ -149,11 +152,10 @@ def redact_secrets(spark: SparkSession, texts: DataFrame, ledger: str, id_column
         return F.struct(F.greatest(done["place"], span["end"]).alias("place"),
                         F.concat(done["text"], before, marker).alias("text"))
 
-    clean = F.aggregate("_secrets", F.struct(F.lit(0).alias("place"), F.lit("").alias("text")), step,
+    clean = F.aggregate(spans, F.struct(F.lit(0).alias("place"), F.lit("").alias("text")), step,
                         lambda done: F.concat(done["text"], F.substring(text, done["place"] + 1, F.length(text))))
-    joined = texts.join(found, texts[id_column] == found["_secret_of"], "left")
-    return joined.withColumn(text_column, F.when(F.col("_secrets").isNull(), text).otherwise(clean)).select(
-        *texts.columns)
+    joined = texts.join(found, texts[id_column] == found[owner], "left")
+    return joined.withColumn(text_column, F.when(F.col(spans).isNull(), text).otherwise(clean)).select(*texts.columns)
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
