@@ -18,6 +18,7 @@ Languages without frequent phrases give no rows. Only the named columns are read
 
 from __future__ import annotations
 
+import ctypes
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -70,7 +71,7 @@ class Shard:
         phrases of a size come in several parts, by their hashes.
         """
         words = text_arrays.Words(self.starts, self.ends, self.hashes, np.array([0, len(self.hashes)]))
-        at = np.arange(len(self.hashes))
+        at = np.arange(len(self.hashes), dtype=np.int32)
         for size in range(1, LONGEST + 1):
             every = np.empty(len(at), np.uint64)
             for start in range(0, len(at), _BLOCK):
@@ -96,7 +97,7 @@ class Shard:
 
     def phrases(self, at: np.ndarray, size: int) -> pa.Array:
         """The ``size`` words from each place on, with a space between them."""
-        words = (at[:, None] + np.arange(size)).ravel()
+        words = (at[:, None].astype(np.int64) + np.arange(size)).ravel()
         starts = self.starts[words].astype(np.int64)
         lengths = self.ends[words] - starts + 1
         ends = np.cumsum(lengths)
@@ -109,6 +110,14 @@ class Shard:
                                      [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)])
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system; a worker lives on after its task, beside others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
     """The rows of a batch, some of one language at a time."""
     for start in range(0, batch.num_rows, _ROWS):
@@ -171,7 +180,10 @@ def shards(batches: Iterator[pa.RecordBatch], most: int, with_text: bool) -> Ite
                 if words >= most or size >= SHARD_BYTES:
                     yield from ((name, totals[name], _joined(parts.pop(name))) for name in list(parts))
                     words = size = 0
+                    _give_back_memory()
     yield from ((name, totals[name], _joined(parts.pop(name))) for name in list(parts))
+    room.clear()
+    _give_back_memory()
 
 
 def _batches(names: list[str], *columns) -> Iterator[pa.RecordBatch]:
@@ -273,6 +285,8 @@ def counted(spark: SparkSession, texts: DataFrame, bitmap: np.ndarray, least: in
                     rows = 0
         if held:
             yield from _summed(held).drop_columns("hash").to_batches(_BATCH)
+        held.clear()
+        _give_back_memory()
 
     rows = texts.mapInArrow(count, "lang string, phrase string, size int, a long")
     return rows.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
