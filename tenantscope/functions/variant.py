@@ -7,7 +7,7 @@ and an explicit JSON ``null`` (a variant null), which several rules depend on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
@@ -35,6 +35,11 @@ def parse_json_text(col: Column) -> Column:
     return F.try_parse_json(col)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def is_object(value: Column) -> Column:
     """True when the variant holds a JSON object; false for NULL and other kinds.
 

@@ -23,27 +23,40 @@ def embedded_workspaces(accepted: DataFrame) -> DataFrame:
     return payloads.with_embedded_sidecar(payloads.workspace_elements(accepted))
 
 
-def flatten_with_origin(accepted: DataFrame) -> DataFrame:
-    """Flattened rows plus landed_at, file_path and root_index, used to pick survivors."""
-    return flatten.flatten_workspaces(embedded_workspaces(accepted), extra_columns=ORIGIN_COLUMNS)
+def _with_origin(elements: DataFrame) -> DataFrame:
+    """Flattened elements; where payloads were judged, each reject is a row with its ``reason`` and nothing else."""
+    if "reason" not in elements.columns:
+        return flatten.flatten_workspaces(elements, extra_columns=ORIGIN_COLUMNS)
+    rows = flatten.flatten_workspaces(elements, extra_columns=[*ORIGIN_COLUMNS, "reason"], workspace_markers=True)
+    return rows.where(~F.col("is_marker") | F.col("reason").isNotNull()).drop("is_marker")
+
+
+def flatten_with_origin(found: DataFrame) -> DataFrame:
+    """Flattened rows of accepted or judged payloads plus landed_at, file_path and root_index, used to pick survivors."""
+    return _with_origin(embedded_workspaces(found))
 
 
 def _with_listing_fields(elements: DataFrame, dimension: DataFrame, right_field: str | None) -> DataFrame:
-    joined = elements.select(*payloads.FILE_COLUMNS, "root_index", "ws_index", "ws", "workspace_id").join(
-        dimension.select("workspace_id", "workspace_name", "workspace_kind"), "workspace_id")
-    return payloads.with_owners(joined, right_field).withColumnRenamed("owners", "workspace_users")
+    judged = "reason" in elements.columns
+    columns = [*payloads.FILE_COLUMNS, "root_index", *(["reason"] if judged else []), "ws_index", "ws", "workspace_id"]
+    listed = dimension.select("workspace_id", "workspace_name", "workspace_kind", F.lit(True).alias("is_listed"))
+    joined = elements.select(*columns).join(listed, "workspace_id", "left" if judged else "inner")
+    if judged:
+        joined = joined.where(F.col("is_listed") | F.col("reason").isNotNull())
+    return payloads.with_owners(joined.drop("is_listed"), right_field).withColumnRenamed("owners", "workspace_users")
 
 
-def full_scan_rows(files: DataFrame, listing: DataFrame, include_personal: bool = True) -> DataFrame:
+def full_scan_rows(files: DataFrame, listing: DataFrame, include_personal: bool = True, judged: bool = False) -> DataFrame:
     """Rows of every listed workspace in full-scan payloads, named from the listing, owned per payload.
 
     The listing is reduced to one row per id and joined before items are
-    exploded, so unlisted workspaces are never expanded.
+    exploded, so unlisted workspaces are never expanded. With ``judged``, what
+    had to be rejected is there too, with its ``reason``.
     """
     dimension = workspaces.listing_dimension(workspaces.listed_workspaces(listing, include_personal))
-    accepted = payloads.accepted_payloads(files.where(F.col("mode") == F.lit("full")))
-    elements = _with_listing_fields(payloads.workspace_elements(accepted), dimension, "workspaceUserAccessRight")
-    return flatten.flatten_workspaces(elements, extra_columns=ORIGIN_COLUMNS)
+    read = payloads.judged_payloads if judged else payloads.accepted_payloads
+    found = read(files.where(F.col("mode") == F.lit("full")))
+    return _with_origin(_with_listing_fields(payloads.workspace_elements(found), dimension, "workspaceUserAccessRight"))
 
 
 def incremental_rows(files: DataFrame, listing: DataFrame, since: datetime, include_personal: bool = True) -> DataFrame:
@@ -57,10 +70,11 @@ def incremental_rows(files: DataFrame, listing: DataFrame, since: datetime, incl
 
 
 def replay_rows(files: DataFrame, folder: str | None = DEFAULT_LANDING_FOLDER, pattern: str = "*.json",
-                max_bytes: int | None = schemas.DEFAULT_MAX_FILE_BYTES, single_file: str | None = None) -> DataFrame:
-    """Rows of the accepted payloads of the selected files, each with its own embedded sidecar."""
+                max_bytes: int | None = schemas.DEFAULT_MAX_FILE_BYTES, single_file: str | None = None,
+                judged: bool = False) -> DataFrame:
+    """Rows of the selected files' payloads, each with its own embedded sidecar; ``judged`` adds the rejects."""
     selected = select_landed_files(files, folder, pattern, max_bytes, single_file)
-    return flatten_with_origin(payloads.accepted_payloads(selected))
+    return flatten_with_origin(payloads.judged_payloads(selected) if judged else payloads.accepted_payloads(selected))
 
 
 def scan_rows_with_derived_sidecar(files: DataFrame, scan_id: str) -> DataFrame:

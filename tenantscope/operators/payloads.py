@@ -6,6 +6,10 @@ A landed body is parsed once into a VARIANT. An object root is one payload
 give none. A payload whose ``workspaces`` array, or some workspace's ``items``
 array, holds a non-object is rejected as a whole; its sibling payloads are kept.
 
+A body that is too large for one VARIANT is taken apart at its outer levels
+instead, so that only single workspaces have to fit. ``payload`` is NULL for its
+payloads, and ``parts`` holds their fields; :func:`payload_array` reads either.
+
 Everything here is a per-row expression or a generator, so files are parsed in
 parallel, one task per group of files, and no payload passes through Python.
 """
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tenantscope import schemas
 from tenantscope.functions import (
-    as_array, first_nonempty, is_nonempty, is_object, lower_or, parse_json_text, vtext,
+    as_array, bind, first_nonempty, is_nonempty, is_object, lower_or, parse_json_text, vtext,
 )
 from tenantscope.functions.variant import repeated_keys_allowed
 
@@ -28,62 +32,104 @@ PAYLOAD_KEY = ["file_path", "root_index"]
 
 REASON_INVALID_JSON = "invalid_json"
 REASON_NESTED_NON_OBJECT = "nested_non_object"
-REASON_TOO_LARGE = "too_large"
 
-# Largest document one VARIANT value holds (128 MiB); a larger body cannot be parsed whole.
-VARIANT_SIZE_LIMIT = 128 * 1024 * 1024
+# A VARIANT holds 128 MiB and takes at most a few times the room of its text, so shorter bodies always fit.
+LONG_BODY = 16 * 1024 * 1024
+_BROKEN = "_broken"
+_LISTS = ("workspaces", "datasourceInstances", "dataflows", "datasets")
+_OUTER = ", ".join([*[f"{name} array<string>" for name in _LISTS], "workspace_sidecar map<string, string>", f"{_BROKEN} string"])
+_FIELDS = ", ".join([*[f"{name} array<variant>" for name in _LISTS], "workspace_sidecar map<string, variant>", f"{_BROKEN} boolean"])
+_PARTS = f"struct<text string, fields struct<{_FIELDS}>>"
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """File columns plus ``doc``, the parsed body (NULL when the body is not valid JSON)."""
-    with repeated_keys_allowed(files.sparkSession):
-        return files.select(*FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
-                            F.octet_length("body").alias("body_bytes"))
+def payload_array(name: str) -> Column:
+    """The payload's top-level array ``name``; NULL when missing or not an array."""
+    return F.coalesce(as_array(F.col("payload"), f"$.{name}"), F.col(f"parts.fields.{name}"))
+
 
+def payload_text() -> Column:
+    """The payload as JSON text."""
+    return F.coalesce(F.to_json(F.col("payload")), F.col("parts.text"))
 
-def _payload_structs(doc: Column) -> Column:
+
+def _parsed_roots(doc: Column) -> Column:
+    """Payloads of a parsed body."""
+    entry = lambda index, payload: F.struct(index.cast("int").alias("root_index"), payload.alias("payload"),
+                                            F.lit(None).cast(_PARTS).alias("parts"))
     roots = as_array(doc)
-    from_array = F.filter(
-        F.transform(roots, lambda value, index: F.struct(index.cast("int").alias("root_index"), value.alias("payload"))),
-        lambda entry: is_object(entry["payload"]))
-    from_object = F.array(F.struct(F.lit(None).cast("int").alias("root_index"), doc.alias("payload")))
-    return F.when(roots.isNotNull(), from_array).when(is_object(doc), from_object)
+    from_array = F.filter(F.transform(roots, lambda value, index: entry(index, value)), lambda x: is_object(x["payload"]))
+    return F.when(roots.isNotNull(), from_array).when(is_object(doc), F.array(entry(F.lit(None), doc)))
+
+
+def _split_roots(body: Column, with_text: bool) -> Column:
+    """Payloads of a long body, each as its top-level fields and, if wanted, its text."""
+    begins = lambda text, sign: F.ltrim(F.substring(text, 1, 1000), F.lit(" \t\r\n")).startswith(sign)
+    in_list = F.filter(
+        F.transform(F.from_json(body, "array<string>"), lambda text, index: F.struct(index.cast("int").alias("at"), text.alias("text"))),
+        lambda x: begins(x["text"], "{"))
+    alone = F.array(F.struct(F.lit(None).cast("int").alias("at"), body.alias("text")))
+    options = {"columnNameOfCorruptRecord": _BROKEN, "allowSingleQuotes": "false"}
+    split = F.transform(F.coalesce(in_list, alone), lambda x: F.struct(
+        x["at"].alias("at"), x["text"].alias("text"), F.from_json(x["text"], _OUTER, options).alias("outer")))
+    fields = lambda outer: F.struct(
+        *[F.transform(outer[name], parse_json_text).alias(name) for name in _LISTS],
+        F.transform_values(outer["workspace_sidecar"], lambda _, text: parse_json_text(text)).alias("workspace_sidecar"),
+        outer[_BROKEN].isNotNull().alias(_BROKEN))
+    return F.transform(split, lambda x: F.struct(
+        x["at"].alias("root_index"), F.lit(None).cast("variant").alias("payload"),
+        F.struct((x["text"] if with_text else F.lit(None).cast("string")).alias("text"), fields(x["outer"]).alias("fields")).alias("parts")))
+
+
+def judged_payloads(files: DataFrame, with_text: bool = False) -> DataFrame:
+    """Every payload with the ``reason`` to reject it, if any, from one parse of each file.
+
+    ``invalid_json`` stands for a whole file (or for one payload of a long file) and has
+    no payload; ``nested_non_object`` payloads are there, but cannot be flattened. Scalar
+    roots and non-object root elements are skipped silently.
+    """
+    nothing = F.array(F.struct(F.lit(None).cast("int").alias("root_index"), F.lit(None).cast("variant").alias("payload"),
+                               F.lit(None).cast(_PARTS).alias("parts")))
+    roots = (F.when(F.col("doc").isNotNull(), _parsed_roots(F.col("doc")))
+             .when(F.col("long_body").isNotNull(), _split_roots(F.col("long_body"), with_text)).otherwise(nothing))
+    with repeated_keys_allowed(files.sparkSession):
+        found = files.select(
+            *FILE_COLUMNS, parse_json_text(F.col("body")).alias("doc"),
+            F.when(F.octet_length("body") > LONG_BODY, F.col("body")).alias("long_body"),
+        ).select(*FILE_COLUMNS, F.inline(roots))
+    unread = F.col("payload").isNull() & F.coalesce(F.col(f"parts.fields.{_BROKEN}"), F.lit(True))
+    return found.withColumn("reason", F.when(unread, REASON_INVALID_JSON).when(
+        ~nested_objects_ok(payload_array("workspaces")), REASON_NESTED_NON_OBJECT))
 
 
-def nested_objects_ok(payload: Column) -> Column:
+def nested_objects_ok(workspaces: Column) -> Column:
     """False when ``workspaces`` or some workspace's ``items`` holds a non-object element."""
-    workspaces = as_array(payload, "$.workspaces")
     check = F.forall(workspaces, lambda ws: is_object(ws) & F.coalesce(
         F.forall(as_array(ws, "$.items"), is_object), F.lit(True)))
     return F.coalesce(check, F.lit(True))
 
 
-def all_payloads(files: DataFrame) -> DataFrame:
-    """Every payload of every valid body, with ``accepted`` telling rejected ones apart."""
-    docs = parse_documents(files)
-    return (docs.select(*FILE_COLUMNS, F.inline(_payload_structs(F.col("doc"))))
-            .withColumn("accepted", nested_objects_ok(F.col("payload"))))
+def all_payloads(files: DataFrame, with_text: bool = False) -> DataFrame:
+    """Every payload of every valid body, with ``accepted`` telling rejected ones apart.
+
+    :func:`payload_text` needs ``with_text``, which keeps the text of payloads that no VARIANT can hold.
+    """
+    judged = judged_payloads(files, with_text).where(~F.col("reason").eqNullSafe(REASON_INVALID_JSON))
+    return judged.withColumn("accepted", F.col("reason").isNull()).drop("reason")
 
 
 def accepted_payloads(files: DataFrame) -> DataFrame:
     """Payloads that can be processed: valid JSON, objects all the way to the items."""
-    return all_payloads(files).where(F.col("accepted")).drop("accepted")
+    return judged_payloads(files).where(F.col("reason").isNull()).drop("reason")
 
 
-def quarantine(files: DataFrame) -> DataFrame:
-    """Rejects with a reason: ``invalid_json`` per file, ``nested_non_object`` per payload.
+def rejects(judged: DataFrame) -> DataFrame:
+    """What could not be processed among rows with a ``reason``: the file, the place in it and the reason."""
+    return judged.where(F.col("reason").isNotNull()).select("file_path", "root_index", "reason")
 
-    A body too large for one VARIANT value is rejected as ``too_large``.
 
-    Scalar roots and non-object root elements are skipped silently.
-    """
-    too_large = F.col("body_bytes") > F.lit(VARIANT_SIZE_LIMIT)
-    reject = lambda index, reason: F.struct(index.cast("int").alias("root_index"), reason.alias("reason"))
-    unreadable = F.array(reject(F.lit(None), F.when(too_large, REASON_TOO_LARGE).otherwise(REASON_INVALID_JSON)))
-    nested = F.transform(F.filter(_payload_structs(F.col("doc")), lambda entry: ~nested_objects_ok(entry["payload"])),
-                         lambda entry: reject(entry["root_index"], F.lit(REASON_NESTED_NON_OBJECT)))
-    # One generator over one parse of each file gives both kinds of reject.
-    return parse_documents(files).select("file_path", F.inline(F.when(F.col("doc").isNull(), unreadable).otherwise(nested)))
+def quarantine(files: DataFrame) -> DataFrame:
+    """Rejects with a reason: ``invalid_json`` per file, ``nested_non_object`` per payload."""
+    return rejects(judged_payloads(files))
 
 
 # ---------------------------------------------------------------- workspaces
@@ -96,6 +142,34 @@ def _sidecar_entry_fields(entry: Column) -> list[Column]:
     ]
 
 
+_PLACED = "array<struct<id: string, is_key: boolean, place: int>>"
+
+
+def _matches(workspaces: Column, keys: Column) -> Column:
+    """Per workspace, ``last``, the place of the last one with its id, and ``entry``, that of its sidecar key.
+
+    Sorted together, equal ids and keys are neighbours, so one pass over them serves all workspaces.
+    """
+    ids = F.transform(workspaces, lambda ws, i: F.struct(
+        vtext(ws, "$.id").alias("id"), F.lit(False).alias("is_key"), i.cast("int").alias("place")))
+    named = F.transform(keys, lambda key, i: F.struct(key.alias("id"), F.lit(True).alias("is_key"), i.cast("int").alias("place")))
+
+    def group(ordered: Column, ends: Column, end: Column, number: Column) -> Column:
+        start = F.when(number == 0, 0).otherwise(F.get(ends, number - 1) + 1)
+        same = F.slice(ordered, start + 1, end - start + 1)
+        last = F.get(ordered, end)
+        return bind(F.transform(F.filter(same, lambda x: ~x["is_key"]), lambda x: x["place"]), lambda places: bind(
+            F.array_max(places), lambda latest: F.transform(places, lambda place: F.struct(
+                place.alias("place"), latest.alias("last"), F.when(last["is_key"], last["place"]).alias("entry")))))
+
+    def match(ordered: Column) -> Column:
+        is_end = lambda i: (i == F.size(ordered) - 1) | ~F.get(ordered, i)["id"].eqNullSafe(F.get(ordered, i + 1)["id"])
+        return bind(F.filter(F.transform(ordered, lambda x, i: i), is_end), lambda ends: F.sort_array(F.flatten(
+            F.transform(ends, lambda end, number: group(ordered, ends, end, number)))))
+
+    return bind(F.sort_array(F.concat(ids, F.coalesce(named, F.array().cast(_PLACED)))), match)
+
+
 def workspace_elements(payloads: DataFrame, objects_only: bool = True, derive_sidecar: bool = False) -> DataFrame:
     """One row per workspace element: payload coordinates, ``ws_index`` and ``ws``.
 
@@ -104,43 +178,49 @@ def workspace_elements(payloads: DataFrame, objects_only: bool = True, derive_si
     each element also gets ``last_index`` and the ``derived_*`` fields: the
     position and the name, kind and group-right owners of the last element of
     the same payload with the same id, which is what a sidecar derived from the
-    payload holds. All of it is per-payload work with no shuffle.
+    payload holds. All of it is per-payload work with no shuffle: one sort of the
+    payload's ids serves all its elements. Payloads that still have a ``reason`` to
+    reject them give one row without a workspace each.
     """
-    # Computed once per payload, below the generator, so each element's lookup reuses them.
+    judged = ["reason"] if "reason" in payloads.columns else []
+    workspaces, sidecar = F.col("_workspaces"), F.col("_sidecar")
+    found = payload_array("workspaces")
+    if judged:
+        found = F.when(F.col("reason").isNull(), found).otherwise(F.array(F.lit(None).cast("variant")))
+    # Each column is computed once per payload, below the generator, so that every element's lookup reuses it.
     prepared = payloads.select(
-        *FILE_COLUMNS, "root_index",
-        as_array(F.col("payload"), "$.workspaces").alias("_workspaces"),
-        F.try_variant_get(F.col("payload"), "$.workspace_sidecar", "map<string,variant>").alias("_sidecar"))
-    workspaces = F.col("_workspaces")
-    sidecar = F.col("_sidecar")
+        *FILE_COLUMNS, "root_index", *judged, found.alias("_workspaces"),
+        F.coalesce(F.try_variant_get(F.col("payload"), "$.workspace_sidecar", "map<string,variant>"),
+                   F.col("parts.fields.workspace_sidecar")).alias("_sidecar"))
+    prepared = prepared.withColumn("_places", _matches(workspaces, F.map_keys(sidecar)))
 
     def element(ws: Column, index: Column) -> Column:
         ws_id = vtext(ws, "$.id")
+        place = F.get(F.col("_places"), index)
         fields = [
             index.cast("int").alias("ws_index"),
             ws.alias("ws"),
-            F.when(ws_id.isNotNull(), F.try_element_at(sidecar, ws_id)).alias("entry"),
+            F.get(F.map_values(sidecar), place["entry"]).alias("entry"),
+            place["entry"].isNotNull().alias("matched"),
         ]
         if derive_sidecar:
-            ids = F.transform(workspaces, lambda other: vtext(other, "$.id"))
-            last_position = (F.size(ids) - F.array_position(F.reverse(ids), ws_id) + F.lit(1)).cast("int")
-            last = F.try_element_at(workspaces, last_position)
+            last = F.get(workspaces, place["last"])
             fields += [
-                F.when(ws_id.isNotNull(), last_position - F.lit(1)).alias("last_index"),
+                F.when(ws_id.isNotNull(), place["last"]).alias("last_index"),
                 F.coalesce(vtext(last, "$.name"), F.lit("")).alias("derived_name"),
                 F.coalesce(F.nullif(F.lower(vtext(last, "$.type")), F.lit("")), F.lit("unknown")).alias("derived_kind"),
                 owner_names(last, "groupUserAccessRight").alias("derived_users"),
             ]
         return F.struct(*fields)
 
-    rows = prepared.select(*FILE_COLUMNS, "root_index", F.inline(F.transform(workspaces, element)))
+    rows = prepared.select(*FILE_COLUMNS, "root_index", *judged, F.inline(F.transform(workspaces, element)))
     if objects_only:
-        rows = rows.where(is_object(F.col("ws")))
+        rows = rows.where(is_object(F.col("ws")) | F.col("reason").isNotNull() if judged else is_object(F.col("ws")))
     derived = ["last_index", "derived_name", "derived_kind", "derived_users"] if derive_sidecar else []
     return rows.select(
-        *FILE_COLUMNS, "root_index", "ws_index", "ws", *derived,
+        *FILE_COLUMNS, "root_index", *judged, "ws_index", "ws", *derived,
         vtext(F.col("ws"), "$.id").alias("workspace_id"),
-        F.col("entry").isNotNull().alias("matched"),
+        "matched",
         *_sidecar_entry_fields(F.col("entry")),
     )
 

@@ -13,6 +13,7 @@ from tenantscope.operators import extracts, flatten, merge, payloads, workspaces
 from tenantscope.operators.inventory_rows import DEFAULT_LANDING_FOLDER, embedded_workspaces, flatten_with_origin
 from tenantscope.session import new_run_dir
 from tenantscope.sinks.files import write_documents_by_key, write_single_csv
+from tenantscope.sinks.outcomes import split_outcomes
 from tenantscope.sinks.publish import VersionedTable, publish
 from tenantscope.sources import tables
 from tenantscope.sources.landed import select_landed_files
@@ -85,10 +86,10 @@ def run_scan_file_intake(spark: SparkSession, files: DataFrame, quarantine_table
     and the run continues with the rest.
     """
     selected = select_landed_files(files, folder, pattern, max_bytes, single_file)
+    found = extracts.payload_summary(payloads.judged_payloads(selected), "reason")
     if quarantine_table is not None:
-        publish(spark, payloads.quarantine(selected), quarantine_table, allow_empty=True)
-    found = payloads.all_payloads(selected)
-    return extracts.payload_summary(found).select(
+        found = split_outcomes(spark, found, quarantine_table.root, quarantine_table)
+    return found.where(~F.col("reason").eqNullSafe(payloads.REASON_INVALID_JSON)).select(
         "file_path", F.col("root_index").cast("int"), "workspace_count")
 
 
@@ -213,8 +214,8 @@ def archive_payloads(files: DataFrame, folder: str) -> None:
     chosen = files.where(F.col("scan_id").isNotNull() & F.col("mode").isNotNull())
     file = F.sha2("file_path", 256)
     chosen.select(file.alias("file"), "file_path", "landed_at").write.mode("errorifexists").parquet(f"{folder}/manifest")
-    docs = payloads.all_payloads(chosen).select("mode", "scan_id", file.alias("file"), "root_index",
-                                                F.to_json(F.col("payload")).alias("document"))
+    docs = payloads.all_payloads(chosen, with_text=True).select("mode", "scan_id", file.alias("file"), "root_index",
+                                                payloads.payload_text().alias("document"))
     docs.repartition("file").write.mode("errorifexists").partitionBy("mode", "scan_id", "file", "root_index").text(
         f"{folder}/documents")
 

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from tenantscope.operators.inventory_rows import full_scan_rows
 from tenantscope.plans import audit, inventory, reports, scans
+from tenantscope.sources import tables
 from tests.conftest import data_dir
 
 READ_ONLY_QUERIES = [
@@ -63,3 +65,12 @@ def test_multi_use_jobs_read_the_scan_files_once(spark, query):
     df.collect()
     final_tree = plan_text(df).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final_tree
+
+
+@pytest.mark.parametrize("judged", [False, True], ids=["rows", "rows_and_rejects"])
+def test_full_scans_are_parsed_once_for_rows_and_rejects(spark, judged):
+    source = data_dir("sf0.01")
+    rows = full_scan_rows(tables.scan_files(spark, source), tables.workspace_listing(spark, source), judged=judged)
+    text = plan_text(rows)
+    assert len(re.findall(r"ReadSchema: struct<.*body:string", text)) == 1
+    assert ("reason" in rows.columns) == judged

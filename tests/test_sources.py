@@ -4,6 +4,7 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tenantscope.functions import cutoff_text, lookback_cutoff
@@ -111,11 +112,43 @@ def test_datasource_export_writes_one_quoted_csv(spark, scratch_dir):
     assert any(',"",' in line for line in lines[1:])
 
 
-def test_body_beyond_the_variant_limit_is_quarantined_as_too_large(spark):
-    from pyspark.sql import functions as F
-    # A made-up landed file for the test: valid JSON, larger than one VARIANT value can hold.
-    body = F.concat(F.lit('{"workspaces": [{"id": "'), F.expr("repeat('x', 140000000)"), F.lit('"}]}'))
-    files = spark.range(1).select(F.lit("landing/huge.json").alias("file_path"), F.lit(None).cast("string").alias("scan_id"),
-                                  F.lit(None).cast("string").alias("mode"), F.current_timestamp().alias("landed_at"),
-                                  F.lit(140000020).cast("bigint").alias("size_bytes"), body.alias("body"))
-    assert [tuple(r) for r in payloads.quarantine(files).collect()] == [("landing/huge.json", None, "too_large")]
+def long_files(spark, bodies):
+    """Made-up landed files for the test; ``bodies`` are SQL expressions by name."""
+    rows = [spark.range(1).select(F.lit(name).alias("file_path"), F.lit("s").alias("scan_id"), F.lit("full").alias("mode"),
+                                  F.current_timestamp().alias("landed_at"), F.expr(body).alias("body"))
+            for name, body in bodies.items()]
+    return union_files(*rows)
+
+
+@pytest.mark.parametrize("before, after, root_index", [("", "", None), ("[7, ", ', "text"]', 1)], ids=["object", "list"])
+def test_files_beyond_the_size_of_one_variant_give_all_their_workspaces(spark, before, after, root_index):
+    start, middle, sidecar = '{"id": "w', '", "id": "v', '], "workspace_sidecar": {"v7": {"name": "seven"}}}'
+    workspaces = f"""array_join(transform(sequence(1, 1400), i -> concat('{start}', i, '{middle}', i,
+                     '", "items": [{{"id": "i", "note": "', repeat('x', 100000), '"}}]}}')), ',')"""
+    files = long_files(spark, {"f": f"""concat('{before}{{"workspaces": [', {workspaces}, '{sidecar}{after}')"""})
+    found = payloads.workspace_elements(payloads.accepted_payloads(files)).agg(
+        F.count_distinct("workspace_id"), F.max("workspace_id"), F.max("sidecar_name"), F.count_if("matched"), F.max("root_index"))
+    assert tuple(found.first()) == (1400, "v999", "seven", 1, root_index)
+
+
+def test_long_invalid_files_are_rejected(spark):
+    text = "repeat('x', 17000000)"
+    files = long_files(spark, {"cut": f"""concat('{{"workspaces": [{{"id": "', {text}, '"}}], ')""", "noise": text,
+                               "quotes": f"""concat("{{'workspaces': ['", {text}, "']}}")"""})
+    assert {tuple(r) for r in payloads.quarantine(files).collect()} == {
+        (name, None, "invalid_json") for name in ("cut", "noise", "quotes")}
+    assert payloads.all_payloads(files).count() == 0
+
+
+def test_every_workspace_finds_the_last_one_with_its_id(spark):
+    # A made-up payload for the test: repeated, missing and empty ids.
+    ids = ["a", None, "b", "a", "", None, "", "b", "c"]
+    body = json.dumps({"workspaces": [{"name": f"n{i}"} | ({} if x is None else {"id": x}) for i, x in enumerate(ids)],
+                       "workspace_sidecar": {"a": {"name": "A"}, "": {"name": "E"}, "z": {"name": "Z"}}})
+    files = spark.createDataFrame([("f", "s", "full", None, body)],
+                                  "file_path string, scan_id string, mode string, landed_at timestamp, body string")
+    rows = payloads.workspace_elements(payloads.accepted_payloads(files), derive_sidecar=True).collect()
+    last = {x: i for i, x in enumerate(ids) if x is not None}
+    assert {(r.ws_index, r.last_index, r.sidecar_name) for r in rows} == {
+        (i, last.get(x), {"a": "A", "": "E"}.get(x, "")) for i, x in enumerate(ids)}
+    assert all(r.derived_name == f"n{r.last_index}" for r in rows if r.last_index is not None)
