@@ -13,6 +13,7 @@ from tenantscope import schemas
 from tenantscope.functions.variant import setting
 from tenantscope.operators import payloads
 from tenantscope.plans import scans
+from tenantscope.sinks.files import write_documents_by_key
 from tenantscope.sources import tables
 from tenantscope.sources.landed import read_landed_folder
 from tests import model
@@ -223,6 +224,21 @@ def test_workspace_json_export_writes_one_json_file_per_workspace(spark, scratch
     assert written == {r.workspace_id: json.loads(r.document) for r in rows}
 
 
+def test_documents_in_a_mounted_folder_match_those_of_sparks_writer(spark, scratch_dir):
+    """Both ways give the same folders and rows; only the direct one leaves no checksum files behind."""
+    keys = ["a", "b c", "x/y=z%:", "é\\'[1]{^}", "", None, "a", "#?*\t\""]
+    rows = spark.createDataFrame([(key, k, None if k == 1 else f"text\n{k}") for k, key in enumerate(keys)], "key string, n int, text string")
+    found = []
+    for name, folder in (("spark", f"{scratch_dir}/spark"), ("direct", f"file:{scratch_dir}/direct")):
+        write_documents_by_key(rows, folder, ["key"])
+        files = Path(scratch_dir, name).glob("key=*/*.json")
+        found.append({path.parent.name: sorted(path.read_text(encoding="utf-8").splitlines()) for path in files})
+        read = spark.read.schema("n int, text string, key string").json(folder).select("key", "n", "text").collect()
+        assert sorted(map(tuple, read), key=str) == sorted([(r.key or None, r.n, r.text) for r in rows.collect()], key=str)
+    assert found[0] == found[1] and len(found[0]) == 6
+    assert not list(Path(scratch_dir, "direct").glob("key=*/.*"))
+
+
 def test_payload_archive_replays_the_payloads(spark):
     expected = Counter()
     for f in landed("sf0.01"):
