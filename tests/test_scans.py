@@ -1,5 +1,6 @@
 """Scan-payload queries checked against the brute-force model on whole tables."""
 
+import os
 import json
 from collections import Counter
 from pathlib import Path
@@ -13,7 +14,7 @@ from tenantscope import schemas
 from tenantscope.functions.variant import setting
 from tenantscope.operators import payloads
 from tenantscope.plans import scans
-from tenantscope.sinks.files import write_documents_by_key
+from tenantscope.sinks.files import write_documents_by_key, write_texts_by_key
 from tenantscope.sources import tables
 from tenantscope.sources.landed import read_landed_folder
 from tests import model
@@ -299,3 +300,14 @@ def test_a_table_with_enough_splits_is_not_shuffled(spark, scratch_dir):
     with setting(spark, "spark.sql.files.openCostInBytes", str(64 << 20)):
         plans = [tables.scan_files(spark, f"{scratch_dir}/{parts}")._jdf.queryExecution().toString() for parts in (1, 8)]
     assert ["Exchange" in plan for plan in plans] == [True, False]
+
+
+def test_texts_are_files_of_their_own(spark, scratch_dir):
+    """Mounted folders get the files from the tasks themselves, others from Spark's writer."""
+    texts = {f"k{k}": f"line {k}\n é \r\n end" for k in range(40)} | {"empty": None}
+    rows = spark.createDataFrame(list(texts.items()), "key string, body string")
+    for folder in (f"file:{scratch_dir}/created", f"{scratch_dir}/written"):
+        write_texts_by_key(rows, folder, ["key"], "body")
+        found = spark.read.text(folder, wholetext=True)
+        assert {r["key"]: r["value"] for r in found.collect()} == {key: f"{text or ''}\n" for key, text in texts.items()}
+    assert sum(len(names) for _, _, names in os.walk(f"{scratch_dir}/created")) == len(texts) + 1
