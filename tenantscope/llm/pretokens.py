@@ -125,23 +125,34 @@ class PieceCache:
         found |= fresh
         return [found[piece] for piece in pieces]
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a chunk end to end, and where the ids of the texts begin and end.
-
-        With ``at``, borders between pieces, their places among the ids are given instead.
-        """
-        at = offsets if at is None else at
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a chunk end to end, and where the ids of the texts begin and end."""
         starts = piece_starts(data, offsets, self._special)
         if not len(starts):
-            return np.zeros(0, np.int32), np.zeros(len(at), np.int64)
-        ends = np.append(starts[1:], len(data))
-        _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        ids = self._ids([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        ids, which = self._different(data, starts)
         counts = np.array([len(x) for x in ids]) // 4
         base = np.cumsum(counts) - counts
         flat = np.frombuffer(b"".join(ids), np.int32)
         lengths = counts[which]
         total = np.concatenate(([0], np.cumsum(lengths)))
         tokens = flat[np.repeat(base[which] - total[:-1], lengths) + np.arange(total[-1])]
-        return tokens, total[np.searchsorted(starts, at)]
+        return tokens, total[np.searchsorted(starts, offsets)]
+
+    def counts(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The number of tokens of each piece of a chunk, given where the pieces begin."""
+        if not len(starts):
+            return np.zeros(0, np.int64)
+        ids, which = self._different(data, starts)
+        return (np.array([len(x) for x in ids]) // 4)[which]
+
+    def total(self, text: bytes, borders: list[int]) -> int:
+        """The number of tokens between the first and the last of ``borders``, which lie between all pieces there."""
+        return sum(map(len, self._ids([text[a:b] for a, b in zip(borders, borders[1:])]))) // 4
+
+    def _different(self, data: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Ids of the different pieces of a chunk, and which of them each piece is."""
+        ends = np.append(starts[1:], len(data))
+        _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        return self._ids([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]), which

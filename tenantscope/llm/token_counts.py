@@ -80,7 +80,7 @@ def count_leaves(data: np.ndarray, offsets: np.ndarray, pieces: PieceCache, leaf
     first[1:] = stretch[1:] != stretch[:-1]
     first |= np.isin(starts, offsets)
     borders = np.append(starts[first], len(data))
-    _, ends = pieces.encode(data, offsets, borders)
+    ends = np.concatenate(([0], np.cumsum(pieces.counts(data, starts))))[np.append(np.flatnonzero(first), len(starts))]
     sizes, tokens, bounds = np.diff(borders), np.diff(ends), np.searchsorted(borders[:-1], offsets)
     none = np.zeros(1, np.int64)
     return [CountTree.of_leaves(sizes[a:b], tokens[a:b]) if b > a else CountTree.of_leaves(none, none)
@@ -94,17 +94,21 @@ def apply_edit(text: bytes, tree: CountTree, start: int, end: int, replacement:
     stop = at + int(tree.sums[0, last + tree.leaves])
     changed = text[:start] + replacement + text[end:]
     shift = len(changed) - len(text)
+    starts = None
     while stop < len(text):
         following = int(tree.sums[0, last + 1 + tree.leaves])
         region = np.frombuffer(changed[begin:stop + shift + max(following, 16)], np.uint8)
         region = _whole_characters(region)
-        if following and stop + shift - begin in piece_starts(region, np.array([0, len(region)])):
-            break
-        last, stop = last + 1, stop + following
+        if following:
+            starts = piece_starts(region, np.array([0, len(region)]))
+            if stop + shift - begin in starts:
+                break
+        last, stop, starts = last + 1, stop + following, None
     size = stop + shift - begin
     region = _whole_characters(np.frombuffer(changed[begin:begin + size + 16], np.uint8))
-    _, ends = pieces.encode(region, np.array([0, len(region)]), np.array([0, size]))
-    tree.change(first, size, int(ends[1]))
+    if starts is None:
+        starts = piece_starts(region, np.array([0, len(region)]))
+    tree.change(first, size, pieces.total(changed[begin:begin + size], [*starts[starts < size].tolist(), size]))
     for leaf in range(first + 1, last + 1):
         tree.change(leaf, 0, 0)
     return changed, len(region)
@@ -156,10 +160,11 @@ def edit_texts(spark: SparkSession, texts: DataFrame, trees: DataFrame, edits: s
         pieces = PieceCache(pairs.encode_pieces, {})
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
-                out = []
-                for row in whole.slice(first, 500).to_pylist():
+                out, part = [], whole.slice(first, 500)
+                sums, ends = part.column("tree").values.to_numpy(), part.column("tree").offsets.to_numpy()
+                for k, row in enumerate(part.drop_columns("tree").to_pylist()):
                     said = row["text"] or ""
-                    text, tree = said.encode(), CountTree(np.array(row["tree"], np.int64).reshape(2, -1))
+                    text, tree = said.encode(), CountTree(sums[ends[k]:ends[k + 1]].astype(np.int64).reshape(2, -1))
                     before, encoded, wanted = tree.tokens, 0, row["edits"] or []
                     # From the last to the first, so that earlier places stay as they are.
                     for edit in reversed(sorted(wanted, key=lambda x: (x["start"], x["end"]))):

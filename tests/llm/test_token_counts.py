@@ -42,3 +42,14 @@ def test_a_small_edit_encodes_little(spark):
     row = token_counts.edit_texts(spark, table, token_counts.build_counts(spark, table)).first()
     assert row["encoded_bytes"] < 1000
     assert token_counts.build_counts(spark, table.limit(0)).count() == 0
+
+
+def test_counting_needs_no_ids():
+    """Pieces are counted without putting the ids of whole texts together."""
+    with open(byte_pairs.vocabulary_path(), encoding="utf-8") as file:
+        pieces = token_counts.PieceCache(byte_pairs.BytePairs(file.read()).encode_pieces, {})
+    text = "".join(PARTS * 20).encode()
+    data, ends = np.frombuffer(text, "u1"), np.array([0, len(text)])
+    starts = token_counts.piece_starts(data, ends)
+    ids, _ = pieces.encode(data, ends)
+    assert pieces.counts(data, starts).sum() == pieces.total(text, [*starts.tolist(), len(text)]) == len(ids)
