@@ -4,7 +4,7 @@ Shards of the texts are mined on their own. A phrase that occurs ``least`` times
 all must reach its share of that number in some shard, where the shard's share is
 that of the language's words. So the phrases that are frequent in some shard hold all
 that are frequent overall. A second pass over the texts counts just these, exactly.
-The texts never leave their partitions; only counts do.
+The texts are dealt out once, so that all shards are of a size.
 
 The second pass knows the candidates by a bitmap of their hashes, whose size is fixed.
 Others that pass it by chance are counted too and then dropped, so it costs work but
@@ -298,8 +298,10 @@ def frequent_phrases(spark: SparkSession, texts: DataFrame, stages: Stages, leas
     words = totals.agg(F.sum("total")).first()[0] or 0
     texts = texts.join(totals, "lang").select("lang", "text", "total")
     cores = spark.sparkContext.defaultParallelism
-    # Few large shards leave fewer phrases to count than many small ones.
-    bitmap = _bitmap(stages.keep("mined", mined(texts.coalesce(max(-(-words // SHARD_WORDS), cores)), least)), least)
+    # Few large shards leave fewer phrases to count than many small ones. They are dealt out evenly: what is left over
+    # from a task with too many words would be a small shard, in which nearly every phrase reaches its share.
+    dealt = texts.repartition(max(-(-words * 21 // (20 * SHARD_WORDS)), cores))
+    bitmap = _bitmap(stages.keep("mined", mined(dealt, least)), least)
     # Every task reports nearly all frequent phrases, so more tasks than the cores need only repeat them.
     return stages.keep("phrases", counted(spark, texts.coalesce(2 * cores), bitmap, least)), totals
 

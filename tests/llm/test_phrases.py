@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tenantscope.llm import phrases
+from tenantscope.llm.staging import Stages
 
 SCHEMA = "text string, lang string, phrase string, total int, size int, a int"
 
@@ -73,3 +74,13 @@ def test_full_bitmap_changes_nothing(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark, spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_no_small_shards_are_left_over(spark, monkeypatch):
+    """In a small shard nearly every phrase would reach its share and be reported."""
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 1000)
+    table = spark.createDataFrame([("word " * 100, "en")] * 40, "text string, lang string").coalesce(3)
+    stages = Stages(spark, "shards")
+    phrases.frequent_phrases(spark, table, stages, 100)
+    shares = [r["gain"] + 1 for r in spark.read.parquet(f"{stages.folder}/mined").where("hash IS NULL").collect()]
+    assert len(shares) == 5 and min(shares) >= 15
