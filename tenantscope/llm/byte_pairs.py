@@ -19,6 +19,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -179,8 +180,11 @@ class BytePairs(TokenTexts):
                 tokens.pop()
         return tokens
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        return [np.array(self.encode_piece(piece.decode("latin-1")), np.int32).tobytes() for piece in pieces]
+    def encode_pieces(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all pieces end to end, and the number of each piece's tokens; pieces are given end to end."""
+        text, ends = data.tobytes().decode("latin-1"), np.cumsum(lengths).tolist()
+        found = [self.encode_piece(text[a:b]) for a, b in zip([0, *ends], ends)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(x) for x in found], np.int64)
 
 
 @lru_cache(maxsize=2)

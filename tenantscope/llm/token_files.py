@@ -2,9 +2,9 @@
 
 Texts are encoded with the tokenizers library, and an end id follows each one.
 Files are Parquet tables of segments. A segment holds the ids of whole documents as
-blocks of ``BLOCK_IDS`` ids, each coded on its own by an adaptive range coder and
-stored with a CRC-32 of its ids, plus the documents' ids and lengths. Any segment can
-be read alone, and a damaged block is reported instead of returned.
+blocks of ``BLOCK_IDS`` ids, coded together by an adaptive range coder and each stored
+with a CRC-32 of its ids, plus the documents' ids and lengths. Any segment can be read
+alone, and a damaged block is reported instead of returned.
 
 Null texts count as empty and have only the end id. Ids of documents must be unique
 integers. Only the named columns are read.
@@ -12,7 +12,6 @@ integers. Only the named columns are read.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,19 +21,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tenantscope.llm import text_arrays
 from tenantscope.llm.byte_pairs import shared_vocabulary
-from tenantscope.llm.pretokens import PieceCache
+from tenantscope.llm.pretokens import PieceCache, library_pieces
 from tenantscope.llm.range_coder import decode_blocks, encode_blocks
 from tenantscope.llm.staging import Stages
 from tenantscope.sources.tables import read_parquet_table
 
 END_ID = 0
-BLOCK_IDS = 8_192
-SEGMENT_IDS = 1 << 16
-BLOCKS_AT_ONCE = 512  # coded in step; more are faster and take more memory
+BLOCK_IDS = 256
+SEGMENT_IDS = 1 << 20  # larger segments are coded faster and take more memory
 
 _SEGMENTS = pa.schema([
     ("shard", pa.int32()), ("segment", pa.int64()), ("n_ids", pa.int64()), ("docs", pa.list_(pa.int64())),
@@ -46,16 +43,7 @@ _SEGMENTS_SQL = ("shard int, segment long, n_ids long, docs array<long>, lengths
 @lru_cache(maxsize=2)
 def _library(definition: str) -> PieceCache:
     """The library's tokenizer behind a memory of pieces, one for all tasks of a Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(pieces: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
-        return [np.array(x.ids, np.int32).tobytes() for x in found]
-
-    return PieceCache(encode, {x.content.encode(): k for k, x in tokenizer.get_added_tokens_decoder().items()})
+    return library_pieces(definition)
 
 
 def _checksum(ids: np.ndarray) -> int:
@@ -69,23 +57,16 @@ def write_token_files(spark: SparkSession, texts: DataFrame, folder: str, vocabu
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, shard, number = _library(shared.value), TaskContext.get().partitionId(), 0
-        segments: list[tuple[list[int], list[np.ndarray]]] = []
         docs: list[int] = []
         ids: list[np.ndarray] = []
-        size = waiting = 0
+        size = 0
 
         def coded() -> pa.RecordBatch:
-            blocks, rows = [], []
-            for names, parts in segments:
-                flat = np.concatenate(parts)
-                cut = np.split(flat, range(BLOCK_IDS, len(flat), BLOCK_IDS))
-                rows.append({"shard": shard, "segment": number + len(rows), "n_ids": len(flat), "docs": names,
-                             "lengths": [len(x) for x in parts], "checks": [_checksum(x) for x in cut]})
-                blocks.append(cut)
-            done = iter(encode_blocks([x for cut in blocks for x in cut]))
-            for row in rows:
-                row["blocks"] = [next(done) for _ in row["checks"]]
-            return pa.RecordBatch.from_pylist(rows, schema=_SEGMENTS)
+            flat = np.concatenate(ids)
+            cut = np.split(flat, range(BLOCK_IDS, len(flat), BLOCK_IDS))
+            return pa.RecordBatch.from_pylist([{
+                "shard": shard, "segment": number, "n_ids": len(flat), "docs": docs, "lengths": [len(x) for x in ids],
+                "checks": [_checksum(x) for x in cut], "blocks": encode_blocks(cut)}], schema=_SEGMENTS)
 
         for batch in batches:
             names = batch.column("id").to_pylist()
@@ -96,16 +77,9 @@ def write_token_files(spark: SparkSession, texts: DataFrame, folder: str, vocabu
                     ids.append(np.append(tokens[a:b], np.int32(END_ID)))
                     size += b - a + 1
                     if size >= SEGMENT_IDS:
-                        segments.append((docs, ids))
-                        waiting += -(-size // BLOCK_IDS)
-                        docs, ids, size = [], [], 0
-                        if waiting >= BLOCKS_AT_ONCE:
-                            yield coded()
-                            number += len(segments)
-                            segments, waiting = [], 0
+                        yield coded()
+                        docs, ids, size, number = [], [], 0, number + 1
         if docs:
-            segments.append((docs, ids))
-        if segments:
             yield coded()
 
     ordered = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -117,15 +91,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     segments = spark.read.schema(_SEGMENTS_SQL).parquet(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            first = 0
-            while first < whole.num_rows:
-                count = blocks = 0
-                while first + count < whole.num_rows and (not count or blocks < BLOCKS_AT_ONCE):
-                    blocks += len(whole.column("checks")[first + count])
-                    count += 1
-                yield from _documents(whole.slice(first, count).to_pylist())
-                first += count
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from _documents(batch.slice(k, 1).to_pylist())
 
     found = segments.mapInArrow(read, "shard int, segment long, doc_id long, within long, ids array<int>")
     # Sums over the shards first, so that no task sees the segments of all of them.
@@ -138,14 +106,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(segments: list[dict]) -> Iterator[pa.RecordBatch]:
-    """Decode segments together and cut them into documents."""
-    sizes = [min(BLOCK_IDS, row["n_ids"] - k * BLOCK_IDS) for row in segments for k in range(len(row["checks"]))]
-    blocks = iter(decode_blocks([block for row in segments for block in row["blocks"]], sizes))
+    """Decode segments and cut them into documents."""
     for row in segments:
-        parts = []
-        for k, check in enumerate(row["checks"]):
-            parts.append(next(blocks))
-            if _checksum(parts[-1]) != check:
+        parts = decode_blocks(row["blocks"], [min(BLOCK_IDS, row["n_ids"] - k * BLOCK_IDS) for k in range(len(row["checks"]))])
+        for k, (part, check) in enumerate(zip(parts, row["checks"])):
+            if _checksum(part) != check:
                 raise ValueError(f"block {k} of segment {row['segment']} in shard {row['shard']} is damaged")
         ends = np.concatenate(([0], np.cumsum(row["lengths"])))
         size = len(row["docs"])

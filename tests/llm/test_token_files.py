@@ -26,6 +26,16 @@ def test_repetition_costs_little():
         range_coder.encode_blocks([np.array([1 << 17])])
 
 
+def test_frequent_ids_cost_less():
+    """A few hundred ids in random order take fewer bits than general compression needs."""
+    rng = np.random.default_rng(5)
+    ids = rng.choice(rng.integers(0, 50_000, 300), 60_000)
+    blocks = np.split(ids, range(2000, len(ids), 2000))
+    coded = range_coder.encode_blocks(blocks)
+    assert sum(map(len, coded)) < sum(len(zlib.compress(x.astype("<u2").tobytes(), 9)) for x in blocks)
+    assert np.array_equal(np.concatenate(range_coder.decode_blocks(coded, [len(x) for x in blocks])), ids)
+
+
 def test_documents_match_the_library(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 3000)
     texts = [None, "", "<|endoftext|> x", "the end!!" * 9000, "é 日本 😀"] + [f"document {k} " * (k % 50) for k in range(300)]
