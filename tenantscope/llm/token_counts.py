@@ -16,6 +16,7 @@ plain text. Ids must be unique.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantscope.llm import text_arrays
-from tenantscope.llm.byte_pairs import loaded_vocabulary, shared_vocabulary
-from tenantscope.llm.pretokens import PieceCache, piece_starts
+from tenantscope.llm.byte_pairs import shared_vocabulary
+from tenantscope.llm.pretokens import PieceCache, library_pieces, piece_starts
 
 LEAF_BYTES = 256
 CONTEXT = 4  # bytes before an edit that may belong to a piece it changes
 
 
+@lru_cache(maxsize=2)
+def _plain_pieces(definition: str) -> PieceCache:
+    """One memory of pieces for all tasks of a Python worker."""
+    return library_pieces(definition, special=False)
+
+
 class CountTree:
     """Sums of bytes and tokens over the leaves; node k has the children 2k and 2k + 1."""
 
@@ -130,8 +137,7 @@ def build_counts(spark: SparkSession, texts: DataFrame, vocabulary: str | None =
     shared = shared_vocabulary(spark, vocabulary)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, _ = loaded_vocabulary(shared.value)
-        pieces = PieceCache(pairs.encode_pieces, {})
+        pieces = _plain_pieces(shared.value)
         for batch in batches:
             for row, data, offsets in text_arrays.chunks(batch.column("text")):
                 trees = [tree.sums.ravel().astype(np.int32) for tree in count_leaves(data, offsets, pieces, leaf_bytes)]
@@ -156,8 +162,7 @@ def edit_texts(spark: SparkSession, texts: DataFrame, trees: DataFrame, edits: s
     shared = shared_vocabulary(spark, vocabulary)
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, _ = loaded_vocabulary(shared.value)
-        pieces = PieceCache(pairs.encode_pieces, {})
+        pieces = _plain_pieces(shared.value)
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 out, part = [], whole.slice(first, 500)

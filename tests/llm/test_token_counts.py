@@ -1,10 +1,12 @@
 """Counts after edits against encoding the edited texts whole."""
 
+import json
 import random
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from tenantscope.llm import byte_pairs, token_counts
+from tenantscope.llm import byte_pairs, pretokens, token_counts
 
 PARTS = ["word ", "'", "re", "s", "  ", "\n", "é", "日本", "12", "😀", "ing ", "t'", " ", "<|endoftext|>", "--"]
 
@@ -53,3 +55,32 @@ def test_counting_needs_no_ids():
     starts = token_counts.piece_starts(data, ends)
     ids, _ = pieces.encode(data, ends)
     assert pieces.counts(data, starts).sum() == pieces.total(text, [*starts.tolist(), len(text)]) == len(ids)
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    """Many different words, made up at random, reach the library in few texts, and hardly any reaches it again."""
+    calls = []
+
+    class Library:
+        def __init__(self, definition):
+            self.inner = Tokenizer.from_str(definition)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return self.inner.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(pretokens, "Tokenizer", type("Counted", (), {"from_str": Library}))
+    with open(byte_pairs.vocabulary_path(), encoding="utf-8") as file:
+        pieces = token_counts._plain_pieces.__wrapped__(file.read())
+    rng = random.Random(4)
+    text = "".join(" " + "".join(rng.choices("abcdefghij", k=8)) for _ in range(5000)) + "\n\n<|endoftext|> é"
+    data, ends = np.frombuffer(text.encode(), "u1"), np.array([0, len(text.encode())])
+    first, second = (token_counts.count_leaves(data, ends, pieces)[0].tokens for _ in range(2))
+    with open(byte_pairs.vocabulary_path(), encoding="utf-8") as file:
+        definition = json.loads(file.read())
+    plain = Tokenizer.from_str(json.dumps(definition | {"added_tokens": []}))
+    assert first == second == len(plain.encode(text).ids)
+    assert sum(calls) < 100
